@@ -228,3 +228,23 @@ def approx_visit_length_quantiles(
 
 def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return approx.approx_top_keywords(common.all_actions(spark, data_dir), k)
+
+
+# Learned models -------------------------------------------------------------------------
+
+def user_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from clickscope.operators import models
+
+    return models.user_behavior_clusters(common.all_actions(spark, data_dir), common.users(spark, data_dir), k)
+
+
+def pay_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickscope.operators import models
+
+    return models.pay_propensity_model(common.all_actions(spark, data_dir))
+
+
+def category_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from clickscope.operators import models
+
+    return models.category_recommendations(common.all_actions(spark, data_dir), k)

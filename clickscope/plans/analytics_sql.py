@@ -256,6 +256,10 @@ WHERE click_product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_info p
 GROUP BY 1
 """
 
+REPLACE_TABLE_SQL = "SELECT * FROM user_visit_action"
+
+WRITE_JDBC_BATCHED_SQL = "SELECT * FROM user_visit_action WHERE date = '2019-09-15'"
+
 ORACLES = {
     "normalize_actions": NORMALIZE_ACTIONS_SQL,
     "quarantine_actions": QUARANTINE_ACTIONS_SQL,
