@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from clickscope.storage import cut_lineage
 
-_SESSION_ORDER = Window.partitionBy("session_id").orderBy("action_ts", "page_id")
+
+
+def _session_order() -> Window:
+    return Window.partitionBy("session_id").orderBy("action_ts", "page_id")
 
 
 def page_moves(actions: DataFrame) -> DataFrame:
     """One row per pair of consecutive rows of a session: ``from_page``, ``to_page``."""
     return (
         actions.select("session_id", "action_ts", "page_id")
-        .withColumn("to_page", F.lead("page_id").over(_SESSION_ORDER))
+        .withColumn("to_page", F.lead("page_id").over(_session_order()))
         .where(F.col("to_page").isNotNull())
         .select(F.col("page_id").alias("from_page"), "to_page")
     )
@@ -79,7 +82,7 @@ def page_flow_funnel(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
     pages = list({int(p) for p in flow})
     numbered = (
         actions.select("session_id", "action_ts", "page_id")
-        .withColumn("pos", F.row_number().over(_SESSION_ORDER))
+        .withColumn("pos", F.row_number().over(_session_order()))
         .where(F.col("page_id").isin(pages))
         .select("session_id", "page_id", "pos")
     )
