@@ -4,16 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# An id list item: an optional sign and digits; the cast still rejects values beyond BIGINT.
+ID_ITEM_PATTERN = r"^[+-]?\d{1,19}\z"
+
+
 def split_id_list(text: Column) -> Column:
     """``ARRAY<BIGINT>`` of a comma-separated id list.
 
-    Elements are trimmed; empty or non-integer elements are dropped; order and
-    repeats are kept; NULL or empty text gives an empty array.
+    Items are trimmed; empty or non-integer items are dropped; order and
+    repeats are kept; NULL or empty text gives an empty array.  Items are
+    checked against a pattern before a plain cast, which is far cheaper than
+    letting a cast fail.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), ",")
-    ids = F.transform(parts, lambda x: F.trim(x).try_cast("bigint"))
-    return F.filter(ids, lambda x: x.isNotNull())
-
-
-def distinct_ids(ids: Column) -> Column:
-    return F.array_distinct(ids)
+    items = F.filter(F.transform(F.split(text, ","), lambda x: F.trim(x)), lambda x: x.rlike(ID_ITEM_PATTERN))
+    ids = F.filter(F.transform(items, lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
+    return F.when(text.isNull() | (text == F.lit("")), F.array().cast("array<bigint>")).otherwise(ids)

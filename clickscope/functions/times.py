@@ -23,18 +23,14 @@ TIME_KEY_FORMATS = {
 }
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
 def parse_action_time(text: Column) -> Column:
-    """``TIMESTAMP_NTZ`` of an action-time text, NULL when it does not parse."""
-    p = ACTION_TIME_PATTERN
-    parsed = F.try_make_timestamp_ntz(
-        _part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-        _part(text, p, 4), _part(text, p, 5), _part(text, p, 6),
-    )
-    return F.when(text.rlike(p), parsed)
+    """``TIMESTAMP_NTZ`` of an action-time text, NULL when it does not parse.
+
+    The pattern and a day check guard the parse, so the parser never meets text
+    it would reject and never runs on rows that fail the pattern.
+    """
+    valid = text.rlike(ACTION_TIME_PATTERN) & F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd").isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd H:mm:ss")))
 
 
 def parse_day(text: Column) -> Column:
