@@ -153,15 +153,20 @@ def user_retention(actions: DataFrame, days: int = 7) -> DataFrame:
 
 
 def session_gap_split(actions: DataFrame, gap_minutes: float = 30) -> DataFrame:
-    """Parts of each session separated by inactivity longer than ``gap_minutes``."""
+    """Parts of each session separated by inactivity longer than ``gap_minutes``.
+
+    Rows are first counted per (session, time), so the ordered window runs over
+    the distinct times of a session rather than its rows.
+    """
+    points = actions.groupBy("session_id", "action_ts").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("session_id").orderBy("action_ts")
     prev = F.lag("action_ts").over(w)
     gap = F.when(seconds_between(prev, F.col("action_ts")) > F.lit(float(gap_minutes) * 60.0), 1).otherwise(0)
-    parts = (
-        actions.select("session_id", "action_ts")
-        .withColumn("new_part", gap)
-        .withColumn("part", (F.sum("new_part").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
+    parts = points.withColumn("new_part", gap).withColumn(
+        "part", (F.sum("new_part").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int")
     )
     return parts.groupBy("session_id", "part").agg(
-        F.min("action_ts").alias("start_time"), F.max("action_ts").alias("end_time"), F.count(F.lit(1)).alias("actions")
+        F.min("action_ts").alias("start_time"),
+        F.max("action_ts").alias("end_time"),
+        F.sum("c").cast("bigint").alias("actions"),
     )

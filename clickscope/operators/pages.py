@@ -13,23 +13,48 @@ from clickscope.storage import cut_lineage
 
 
 
-def _session_order() -> Window:
-    return Window.partitionBy("session_id").orderBy("action_ts", "page_id")
+def page_runs(actions: DataFrame) -> DataFrame:
+    """Rows collapsed to ``(session_id, action_ts, page_id, c)``.
+
+    Rows of a session with the same time and page are interchangeable in the
+    session's order, so a session is fully described by these runs.  Collapsing
+    first bounds every later window by the distinct seconds a session spans,
+    not by its row count: a hot session (for instance the NULL-id one) never
+    has to be sorted row by row in one task.
+    """
+    return actions.groupBy("session_id", "action_ts", "page_id").agg(F.count(F.lit(1)).alias("c"))
 
 
-def page_moves(actions: DataFrame) -> DataFrame:
-    """One row per pair of consecutive rows of a session: ``from_page``, ``to_page``."""
-    return (
-        actions.select("session_id", "action_ts", "page_id")
-        .withColumn("to_page", F.lead("page_id").over(_session_order()))
+def page_transition_counts(actions: DataFrame) -> DataFrame:
+    """How often each direct page-to-page move occurs within sessions (self-moves included).
+
+    Moves come from three places: repeats of a page at one time (c - 1 self-moves),
+    consecutive distinct pages at one time (ordered by page), and the last page
+    of one time to the first page of the session's next time.
+    """
+    runs = page_runs(actions)
+    repeats = runs.where(F.col("c") > 1).select(
+        F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"), (F.col("c") - 1).alias("moves")
+    )
+    same_time = Window.partitionBy("session_id", "action_ts").orderBy("page_id")
+    within = (
+        runs.withColumn("to_page", F.lead("page_id").over(same_time))
         .where(F.col("to_page").isNotNull())
-        .select(F.col("page_id").alias("from_page"), "to_page")
+        .select(F.col("page_id").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
+    )
+    ends = runs.groupBy("session_id", "action_ts").agg(F.min("page_id").alias("first_page"), F.max("page_id").alias("last_page"))
+    next_time = Window.partitionBy("session_id").orderBy("action_ts")
+    across = (
+        ends.withColumn("to_page", F.lead("first_page").over(next_time))
+        .where(F.col("to_page").isNotNull())
+        .select(F.col("last_page").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
+    )
+    return (
+        repeats.unionByName(within)
+        .unionByName(across)
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("moves").cast("bigint").alias("moves"))
     )
-
-
-def page_transition_counts(actions: DataFrame) -> DataFrame:
-    """How often each direct page-to-page move occurs (self-moves included)."""
-    return page_moves(actions).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
 
 
 def _flow_pairs(spark: SparkSession, flow: tuple[int, ...]) -> DataFrame:
@@ -47,11 +72,8 @@ def page_conversion(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
     spark = actions.sparkSession
     pairs = _flow_pairs(spark, flow)
     pages = list({int(p) for p in flow})
-    moves = (
-        page_moves(actions)
-        .join(F.broadcast(pairs.select("from_page", "to_page")), ["from_page", "to_page"], "left_semi")
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("moves"))
+    moves = page_transition_counts(actions).join(
+        F.broadcast(pairs.select("from_page", "to_page")), ["from_page", "to_page"], "left_semi"
     )
     views = actions.where(F.col("page_id").isin(pages)).groupBy(F.col("page_id").alias("from_page")).agg(
         F.count(F.lit(1)).alias("views")
@@ -72,34 +94,38 @@ def page_conversion(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
 def page_flow_funnel(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
     """Sessions whose page sequence contains the first k flow pages in order, per k.
 
-    Rows are numbered within their session once; then step k keeps, per session
-    that reached step k-1, the first row on the k-th flow page after the row that
-    completed step k-1 (a greedy subsequence match, which is optimal).  Each step
-    touches only the rows on its own page.
+    A greedy subsequence match is optimal, so step k is, per session that
+    reached step k-1, the first occurrence of the k-th flow page after the one
+    matched at step k-1.  Occurrences are addressed as (time, page, j), j
+    counting the repeats of a page at one time, over the collapsed page runs;
+    each step is a join of one row per reached session with the runs on that
+    step's page, and needs no per-session sort.
     """
     if not flow:
         raise ValueError("a page flow needs at least one page")
-    pages = list({int(p) for p in flow})
-    numbered = (
-        actions.select("session_id", "action_ts", "page_id")
-        .withColumn("pos", F.row_number().over(_session_order()))
-        .where(F.col("page_id").isin(pages))
-        .select("session_id", "page_id", "pos")
-    )
-    numbered = cut_lineage(numbered)
+    pages = sorted({int(p) for p in flow})
+    runs = cut_lineage(page_runs(actions.where(F.col("page_id").isin(pages))))
     reached = None
     counts = []
     for k, page in enumerate(flow, start=1):
-        on_page = numbered.where(F.col("page_id") == F.lit(int(page))).select("session_id", "pos")
+        on_page = runs.where(F.col("page_id") == F.lit(int(page)))
         if reached is None:
-            step = on_page.groupBy("session_id").agg(F.min("pos").alias("done"))
+            step = on_page.groupBy("session_id").agg(
+                F.min(F.struct("action_ts", "page_id", F.lit(0).alias("j"))).alias("pos")
+            )
         else:
-            prior = reached.select(F.col("session_id").alias("r_session"), F.col("done").alias("r_done"))
+            prior = reached.select(F.col("session_id").alias("r_session"), F.col("pos").alias("prev"))
+            ts, pg = F.col("action_ts"), F.col("page_id")
+            pts, ppg, pj = F.col("prev.action_ts"), F.col("prev.page_id"), F.col("prev.j")
+            later = (ts > pts) | ((ts == pts) & (pg > ppg))
+            same = (ts == pts) & (pg == ppg) & (pj + 1 < F.col("c"))
+            j = F.when(later, F.lit(0)).when(same, pj + 1)
             step = (
                 on_page.join(prior, F.col("session_id").eqNullSafe(F.col("r_session")))
-                .where(F.col("pos") > F.col("r_done"))
+                .withColumn("j", j)
+                .where(F.col("j").isNotNull())
                 .groupBy("session_id")
-                .agg(F.min("pos").alias("done"))
+                .agg(F.min(F.struct("action_ts", "page_id", "j")).alias("pos"))
             )
         reached = cut_lineage(step)
         counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(
