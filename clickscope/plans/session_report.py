@@ -225,6 +225,27 @@ def session_random_extract(
     return sample
 
 
+def session_detail(
+    spark: SparkSession,
+    data_dir: str,
+    params: TaskParams | dict | None = None,
+    pct: float = 10.0,
+    seed: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every in-range action of the sessions chosen by ``session_random_extract``.
+
+    Written to ``session_detail``; the sample is taken with the same parameters,
+    so the detail rows belong to exactly the sampled sessions.
+    """
+    params = _params(params)
+    sample = cut_lineage(explore.session_random_extract(common.cohort(spark, data_dir, params), params.taskid, pct, seed))
+    actions = common.actions_in_range(spark, data_dir, params.start_date, params.end_date)
+    detail = cut_lineage(explore.session_detail(actions, sample, params.taskid))
+    detail.write.mode("append").parquet(f"{_out(spark, out_dir, 'session_report')}/session_detail")
+    return detail
+
+
 def top10_categories(
     spark: SparkSession, data_dir: str, params: TaskParams | dict | None = None, out_dir: str | None = None
 ) -> DataFrame:

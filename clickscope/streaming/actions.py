@@ -82,35 +82,118 @@ def read_session_summary(spark: SparkSession, out_dir: str, name: str = "session
     return read_upsert_log(spark, f"{out_dir}/{name}", ["session_id"], SESSIONS)
 
 
+# Per-session state of the live report and the signed change rows it emits.
+_SESSION_STATE = (
+    "user_id long, first_s long, last_s long, steps long, keywords array<string>, categories array<long>"
+)
+_SESSION_CHANGE = (
+    "session_id string, sign int, user_id long, visit_length long, step_length long, "
+    "search_keywords array<string>, click_category_ids array<long>"
+)
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _merge_session(key, batches, state):
+    """Fold a session's new rows into its state; emit its old summary (-1) and new one (+1)."""
+    import pandas as pd
+
+    if state.exists:
+        user, first_s, last_s, steps, keywords, categories = state.get
+        old = (user, last_s - first_s, steps, list(keywords), list(categories))
+        keywords, categories = set(keywords), set(categories)
+    else:
+        user, first_s, last_s, steps, keywords, categories = None, None, None, 0, set(), set()
+        old = None
+    for pdf in batches:
+        users = pdf["user_id"].dropna()
+        if len(users):
+            low = int(users.min())
+            user = low if user is None else min(user, low)
+        lo, hi = int(pdf["t"].min()), int(pdf["t"].max())
+        first_s = lo if first_s is None else min(first_s, lo)
+        last_s = hi if last_s is None else max(last_s, hi)
+        steps += len(pdf)
+        keywords.update(pdf["search_keyword"].dropna().tolist())
+        categories.update(int(c) for c in pdf["click_category_id"].dropna().tolist())
+    new_keywords, new_categories = sorted(keywords), sorted(categories)
+    state.update((user, first_s, last_s, steps, new_keywords, new_categories))
+    rows = []
+    if old is not None:
+        rows.append((key[0], -1) + old)
+    rows.append((key[0], 1, user, last_s - first_s, steps, new_keywords, new_categories))
+    yield pd.DataFrame(rows, columns=["session_id", "sign", "user_id", "visit_length", "step_length",
+                                      "search_keywords", "click_category_ids"])
+
+
+def session_changes(actions: DataFrame) -> DataFrame:
+    """Streaming signed session summaries: each changed session's previous summary
+    with sign -1 and its new summary with sign +1.
+
+    The per-session state lives in the state store, keyed by ``session_id``; only
+    sessions that receive rows in a batch are touched.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = actions.select(
+        "session_id", "user_id", "search_keyword", "click_category_id",
+        seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("action_ts")).alias("t"),
+    )
+    return rows.groupBy("session_id").applyInPandasWithState(
+        _merge_session, _SESSION_CHANGE, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def start_session_report(raw: DataFrame, users: DataFrame, params: TaskParams, out_dir: str, available_now: bool = True):
     """Keep the session report of ``params`` current while actions stream in.
 
-    Each batch upserts the sessions it changed (only actions dated in the task
-    range enter the state), then recomputes the report row from the current
-    sessions and the static profile table, and appends it under the batch id;
-    the latest row is the report.
+    Only actions dated in the task range enter the session state.  Each batch
+    turns its signed session changes into signed bucket counts of the cohort,
+    adds them to the totals of the previous batch, and writes the new totals and
+    the report row under the batch id, so the work per batch follows the
+    changed sessions, not the whole history.  A replayed batch reads the same
+    previous totals and rewrites the same rows.
     """
     in_range = scan_actions(raw, params.start_date, params.end_date)
-    state = session_state(norm.normalize_actions(in_range))
-    sessions_path = f"{out_dir}/report_sessions"
+    changes = session_changes(norm.normalize_actions(in_range))
+    profile = users.select("user_id", "age", "professional", "city", "sex")
+    totals_path = f"{out_dir}/report_counts"
     report_path = f"{out_dir}/report"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_log_writer(sessions_path, _as_summary)(batch, batch_id)
         spark = batch.sparkSession
-        current = read_upsert_log(spark, sessions_path, ["session_id"], SESSIONS)
-        enriched = current.join(users.select("user_id", "age", "professional", "city", "sex"), "user_id")
-        row = report.session_aggr_stat(cohort_ops.session_cohort(enriched, params), params.taskid)
-        row.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{report_path}/{BATCH_COLUMN}={int(batch_id)}")
-
-    writer = state.writeStream.outputMode("update").foreachBatch(write)
+        enriched = batch.join(profile, "user_id")
+        delta = cohort_ops.session_cohort(enriched, params).agg(*report.signed_bucket_counts("sign"))
+        previous = _previous_totals(spark, totals_path, batch_id)
+        totals = delta if previous is None else report.add_counts(previous, delta)
+        totals = totals.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+        totals.write.mode("overwrite").parquet(f"{totals_path}/{BATCH_COLUMN}={int(batch_id)}")
+        written = spark.read.parquet(f"{totals_path}/{BATCH_COLUMN}={int(batch_id)}")
+        row = report.report_from_counts(written.withColumn("taskid", F.lit(params.taskid)), ["taskid"])
+        row.write.mode("overwrite").parquet(f"{report_path}/{BATCH_COLUMN}={int(batch_id)}")
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, f"{out_dir}/_checkpoints/report", available_now)
 
 
+def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Cumulative counts written by the latest batch before ``batch_id``, if any."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    earlier = log.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
+    last = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    return earlier.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+
+
 def read_session_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest report row written by ``start_session_report``."""
     rows = spark.read.parquet(f"{out_dir}/report")
-    latest = rows.agg(F.max(BATCH_COLUMN).alias("b"))
-    return rows.join(latest, rows[BATCH_COLUMN] == latest["b"]).drop(BATCH_COLUMN, "b")
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
 
 

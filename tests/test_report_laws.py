@@ -118,3 +118,12 @@ def test_random_extract_takes_the_ceiling_per_hour(spark, small_dir, scratch, pc
     assert got == {h: math.ceil(n * pct / 100) for h, n in per_hour.items()}
     again = session_report.session_random_extract(spark, small_dir, pct=pct, seed=5, out_dir=f"{scratch}/sample{pct}b").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_session_detail_rows_belong_to_the_sample(spark, small_dir, scratch):
+    sample = session_report.session_random_extract(spark, small_dir, pct=20, seed=9, out_dir=f"{scratch}/d1")
+    ids = {r.sessionid for r in sample.collect()}
+    detail = session_report.session_detail(spark, small_dir, pct=20, seed=9, out_dir=f"{scratch}/d2").collect()
+    assert {r.sessionid for r in detail} == ids
+    actions = common.actions_in_range(spark, small_dir, "2019-09-01", "2019-09-30")
+    assert len(detail) == actions.where(F.col("session_id").isin(list(ids))).count()
