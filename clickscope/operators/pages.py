@@ -143,7 +143,10 @@ def page_transition_rank(
 
     Power iteration over the aggregated move graph: each round is one join of
     the ranks with the weighted edges and one aggregate; the mass of pages
-    without outgoing moves is spread evenly.  Lineage is cut every round.
+    without outgoing moves is spread evenly.  Each round reads the previous
+    ranks twice (for the inflow and for the change), so every round is cut into
+    a written table; that keeps plans flat and lets a lost executor resume from
+    the last round.
     Iterates until the L1 change is below ``tol`` or ``max_iter`` rounds.
     """
     nodes = cut_lineage(actions.select("page_id").distinct())
@@ -168,7 +171,7 @@ def page_transition_rank(
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
         old = ranks.select("page_id", F.col("rank").alias("old_rank"))
-        new = cut_lineage(
+        new = (
             base.join(inflow, "page_id", "left")
             .join(old, "page_id")
             .select(
@@ -181,6 +184,7 @@ def page_transition_rank(
                 "old_rank",
             )
         )
+        new = cut_lineage(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old_rank"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),

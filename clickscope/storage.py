@@ -37,6 +37,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into reliable checkpoint storage and return the copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    One pass computes and writes the rows (a reliable RDD checkpoint would
+    compute them twice); the copy survives the loss of any executor, and later
+    plans start from it instead of re-running the lineage.
+    """
+    path = run_dir(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
