@@ -72,21 +72,32 @@ def user_behavior_clusters(actions: DataFrame, users: DataFrame, k: int = 5, see
 def session_early_features(actions: DataFrame, early: int = EARLY_ACTIONS) -> DataFrame:
     """Per session: features of its first ``early`` actions (excluding payments) and the label.
 
-    The label is whether the session has any payment.  Early actions are taken
-    in time order; payments are never features, so the label does not leak.
+    The label is whether the session has any payment; payments are never
+    features, so the label does not leak.  Rows are first counted per
+    (session, time, page) with their kinds, and the early actions are the runs
+    that start within the first ``early`` rows in (time, page) order (a run of
+    tied rows is taken whole).  The ordered window therefore spans a session's
+    distinct (time, page) pairs, never its raw rows.
     """
-    w = Window.partitionBy("session_id").orderBy("action_ts", "page_id")
-    paid = F.size("pay_category_ids") > 0
-    ranked = actions.withColumn("n", F.row_number().over(w))
-    head = F.col("n") <= F.lit(int(early))
+    runs = actions.groupBy("session_id", "action_ts", "page_id").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(F.col("search_keyword").isNotNull()).alias("searches"),
+        F.count_if(F.col("click_category_id").isNotNull()).alias("clicks"),
+        F.count_if(F.size("order_category_ids") > 0).alias("orders"),
+        F.max((F.size("pay_category_ids") > 0).cast("int")).alias("paid"),
+        F.max(F.col("user_id").isNotNull().cast("int")).alias("known"),
+    )
+    w = Window.partitionBy("session_id").orderBy("action_ts", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = runs.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    head = F.col("before") < F.lit(int(early))
     return ranked.groupBy("session_id").agg(
-        F.max(paid.cast("int")).cast("double").alias("label"),
-        F.count_if(head & F.col("search_keyword").isNotNull()).cast("double").alias("early_searches"),
-        F.count_if(head & F.col("click_category_id").isNotNull()).cast("double").alias("early_clicks"),
-        F.count_if(head & (F.size("order_category_ids") > 0)).cast("double").alias("early_orders"),
+        F.max("paid").cast("double").alias("label"),
+        F.sum(F.when(head, F.col("searches")).otherwise(0)).cast("double").alias("early_searches"),
+        F.sum(F.when(head, F.col("clicks")).otherwise(0)).cast("double").alias("early_clicks"),
+        F.sum(F.when(head, F.col("orders")).otherwise(0)).cast("double").alias("early_orders"),
         F.count_distinct(F.when(head, F.col("page_id"))).cast("double").alias("early_pages"),
-        F.min(F.when(head & F.col("user_id").isNotNull(), F.lit(1.0))).alias("logged_in"),
-    ).fillna({"logged_in": 0.0})
+        F.max(F.when(head, F.col("known")).otherwise(0)).cast("double").alias("logged_in"),
+    )
 
 
 def pay_propensity_model(actions: DataFrame, early: int = EARLY_ACTIONS, seed: int = 11) -> DataFrame:
