@@ -131,7 +131,9 @@ def top10_categories(actions: DataFrame, taskid: str) -> DataFrame:
 
 
 def top10_sessions(actions: DataFrame, top_categories: DataFrame, taskid: str) -> DataFrame:
-    """For each given category, the ten sessions with most clicks on it (ties by id).
+    """For each given category, the ten sessions with most clicks on it.
+
+    Ties are broken by session id, a session without an id ranking last.
 
     The category list has at most ten rows, so it is broadcast.  The per-category
     ranking is a ``row_number() <= 10`` filter, which Spark evaluates as a
@@ -143,7 +145,7 @@ def top10_sessions(actions: DataFrame, top_categories: DataFrame, taskid: str) -
         .groupBy("click_category_id", "session_id")
         .agg(F.count(F.lit(1)).alias("clickCount"))
     )
-    w = Window.partitionBy("click_category_id").orderBy(F.col("clickCount").desc(), F.col("session_id").asc())
+    w = Window.partitionBy("click_category_id").orderBy(F.col("clickCount").desc(), F.col("session_id").asc_nulls_last())
     return (
         clicks.withColumn("r", F.row_number().over(w))
         .where(F.col("r") <= 10)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.functions.lists import split_id_list
+
 
 def product_status(products: DataFrame) -> DataFrame:
     """Products with ``product_status`` read from the JSON attribute.
@@ -55,12 +57,11 @@ def unpack_session_records(packed: DataFrame) -> DataFrame:
     p = F.col("pairs")
     keywords = _field(p, "searchKeywords")
     ids = _field(p, "clickCategoryIds")
-    id_items = F.transform(F.split(F.coalesce(ids, F.lit("")), ",", -1), lambda x: F.trim(x).try_cast("bigint"))
     return with_pairs.select(
         "export_id",
         _field(p, "sessionid").alias("session_id"),
         F.when(keywords.isNull(), F.array().cast("array<string>")).otherwise(F.split(keywords, ",", -1)).alias("search_keywords"),
-        F.filter(id_items, lambda x: x.isNotNull()).alias("click_category_ids"),
+        split_id_list(ids).alias("click_category_ids"),
         F.trim(_field(p, "visitLength")).try_cast("bigint").alias("visit_length"),
         F.trim(_field(p, "stepLength")).try_cast("bigint").alias("step_length"),
         _field(p, "startTime").alias("start_time"),

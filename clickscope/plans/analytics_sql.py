@@ -260,6 +260,61 @@ REPLACE_TABLE_SQL = "SELECT * FROM user_visit_action"
 
 WRITE_JDBC_BATCHED_SQL = "SELECT * FROM user_visit_action WHERE date = '2019-09-15'"
 
+# Status of a product: a JSON integer under product_status in a well-formed JSON object.
+PRODUCT_STATUS_CTE = """
+status AS (
+  SELECT product_id, product_name,
+    CASE WHEN json_valid(extend_info) AND json_type(extend_info) = 'OBJECT'
+          AND json_type(extend_info, '$.product_status') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(extend_info, '$.product_status') AS INTEGER) END AS product_status
+  FROM product_info
+)"""
+
+PRODUCT_STATUS_SQL = f"""
+WITH {PRODUCT_STATUS_CTE}
+SELECT * FROM status
+"""
+
+PRODUCT_CLICKS_BY_STATUS_SQL = f"""
+WITH {ACTIONS_CTE}, {PRODUCT_STATUS_CTE},
+per_product AS (
+  SELECT click_product_id AS product_id, count(*) AS clicks FROM actions WHERE click_product_id IS NOT NULL GROUP BY 1
+)
+SELECT s.product_status, sum(p.clicks)::BIGINT AS clicks, count(*)::BIGINT AS products
+FROM per_product p LEFT JOIN status s USING (product_id)
+GROUP BY s.product_status
+"""
+
+# Packed records: the first well-formed pair (two parts, non-empty value) of a key wins; 'null' is NULL.
+UNPACK_SESSION_RECORDS_SQL = r"""
+WITH pairs AS (
+  SELECT export_id,
+    list_filter(list_transform(string_split(record, '|'), lambda p: string_split(p, '=')),
+                lambda a: len(a) = 2 AND a[2] <> '') AS kv
+  FROM packed_sessions
+),
+fields AS (
+  SELECT export_id,
+    nullif(list_filter(kv, lambda a: a[1] = 'sessionid')[1][2], 'null') AS session_id,
+    nullif(list_filter(kv, lambda a: a[1] = 'searchKeywords')[1][2], 'null') AS kw,
+    nullif(list_filter(kv, lambda a: a[1] = 'clickCategoryIds')[1][2], 'null') AS ids,
+    nullif(list_filter(kv, lambda a: a[1] = 'visitLength')[1][2], 'null') AS visit,
+    nullif(list_filter(kv, lambda a: a[1] = 'stepLength')[1][2], 'null') AS step,
+    nullif(list_filter(kv, lambda a: a[1] = 'startTime')[1][2], 'null') AS start_time,
+    nullif(list_filter(kv, lambda a: a[1] = 'age')[1][2], 'null') AS age,
+    nullif(list_filter(kv, lambda a: a[1] = 'professional')[1][2], 'null') AS professional,
+    nullif(list_filter(kv, lambda a: a[1] = 'sex')[1][2], 'null') AS sex,
+    nullif(list_filter(kv, lambda a: a[1] = 'city')[1][2], 'null') AS city
+  FROM pairs
+)
+SELECT export_id, session_id,
+  CASE WHEN kw IS NULL THEN []::VARCHAR[] ELSE string_split(kw, ',') END AS search_keywords,
+  list_filter(list_transform(string_split(coalesce(ids, ''), ','), lambda x: try_cast(trim(x) AS BIGINT)), lambda x: x IS NOT NULL) AS click_category_ids,
+  try_cast(trim(visit) AS BIGINT) AS visit_length, try_cast(trim(step) AS BIGINT) AS step_length,
+  start_time, try_cast(trim(age) AS INTEGER) AS age, professional, sex, city
+FROM fields
+"""
+
 ORACLES = {
     "normalize_actions": NORMALIZE_ACTIONS_SQL,
     "quarantine_actions": QUARANTINE_ACTIONS_SQL,
@@ -294,4 +349,7 @@ ORACLES = {
     "duplicate_users": DUPLICATE_USERS_SQL,
     "orphan_sessions": ORPHAN_SESSIONS_SQL,
     "unknown_product_clicks": UNKNOWN_PRODUCT_CLICKS_SQL,
+    "product_status": PRODUCT_STATUS_SQL,
+    "product_clicks_by_status": PRODUCT_CLICKS_BY_STATUS_SQL,
+    "unpack_session_records": UNPACK_SESSION_RECORDS_SQL,
 }

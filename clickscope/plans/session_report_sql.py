@@ -168,3 +168,110 @@ per_keyword AS (
 SELECT row_number() OVER (ORDER BY sessions DESC, search_keyword)::INT AS rank, search_keyword, sessions
 FROM per_keyword ORDER BY sessions DESC, search_keyword LIMIT 10
 """
+
+_VISIT_LABELS = """CASE WHEN visit_length BETWEEN 1 AND 3 THEN '1s_3s' WHEN visit_length BETWEEN 4 AND 6 THEN '4s_6s'
+  WHEN visit_length BETWEEN 7 AND 9 THEN '7s_9s' WHEN visit_length BETWEEN 10 AND 30 THEN '10s_30s'
+  WHEN visit_length BETWEEN 31 AND 60 THEN '30s_60s' WHEN visit_length BETWEEN 61 AND 180 THEN '1m_3m'
+  WHEN visit_length BETWEEN 181 AND 600 THEN '3m_10m' WHEN visit_length BETWEEN 601 AND 1800 THEN '10m_30m'
+  WHEN visit_length >= 1801 THEN '30m' END"""
+
+_STEP_LABELS = """CASE WHEN step_length BETWEEN 1 AND 3 THEN '1_3' WHEN step_length BETWEEN 4 AND 6 THEN '4_6'
+  WHEN step_length BETWEEN 7 AND 9 THEN '7_9' WHEN step_length BETWEEN 10 AND 30 THEN '10_30'
+  WHEN step_length BETWEEN 31 AND 60 THEN '30_60' WHEN step_length >= 61 THEN '60' END"""
+
+SESSION_COUNTERS_SQL = f"""
+WITH {SESSIONS_CTE},
+labels AS (
+  SELECT 'session_count' AS key FROM cohort
+  UNION ALL SELECT {_VISIT_LABELS} FROM cohort
+  UNION ALL SELECT {_STEP_LABELS} FROM cohort
+)
+SELECT key, count(*)::BIGINT AS count FROM labels WHERE key IS NOT NULL GROUP BY key
+"""
+
+VISIT_STEP_JOINT_HISTOGRAM_SQL = f"""
+WITH {SESSIONS_CTE},
+v(visit_bucket) AS (VALUES ('0s'), ('1s_3s'), ('4s_6s'), ('7s_9s'), ('10s_30s'), ('30s_60s'), ('1m_3m'), ('3m_10m'), ('10m_30m'), ('30m')),
+s(step_bucket) AS (VALUES ('1_3'), ('4_6'), ('7_9'), ('10_30'), ('30_60'), ('60')),
+labelled AS (
+  SELECT coalesce({_VISIT_LABELS}, '0s') AS visit_bucket, {_STEP_LABELS} AS step_bucket FROM cohort
+)
+SELECT v.visit_bucket, s.step_bucket,
+  (SELECT count(*) FROM labelled l WHERE l.visit_bucket = v.visit_bucket AND l.step_bucket = s.step_bucket)::BIGINT AS sessions
+FROM v, s
+"""
+
+
+def _day_share(count: str) -> str:
+    return f"CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE ((200 * {count} + n) // (2 * n)) / 100.0 END"
+
+
+# Per-day counts named v0..v8 (duration buckets) and s0..s5 (step buckets).
+_DAY_COUNTS = ",\n    ".join(
+    f"count_if({cond}) AS {name}"
+    for name, cond in [
+        ("v0", "visit_length BETWEEN 1 AND 3"), ("v1", "visit_length BETWEEN 4 AND 6"),
+        ("v2", "visit_length BETWEEN 7 AND 9"), ("v3", "visit_length BETWEEN 10 AND 30"),
+        ("v4", "visit_length BETWEEN 31 AND 60"), ("v5", "visit_length BETWEEN 61 AND 180"),
+        ("v6", "visit_length BETWEEN 181 AND 600"), ("v7", "visit_length BETWEEN 601 AND 1800"),
+        ("v8", "visit_length >= 1801"), ("s0", "step_length BETWEEN 1 AND 3"), ("s1", "step_length BETWEEN 4 AND 6"),
+        ("s2", "step_length BETWEEN 7 AND 9"), ("s3", "step_length BETWEEN 10 AND 30"),
+        ("s4", "step_length BETWEEN 31 AND 60"), ("s5", "step_length >= 61"),
+    ]
+)
+
+_DAY_RATIOS = ",\n  ".join(
+    f"{_day_share(c)} AS {name}"
+    for c, name in [
+        ("v0", "visit_length_1s_3s_ratio"), ("v1", "visit_length_4s_6s_ratio"), ("v2", "visit_length_7s_9s_ratio"),
+        ("v3", "visit_length_10s_30s_ratio"), ("v4", "visit_length_30s_60s_ratio"), ("v5", "visit_length_1m_3m_ratio"),
+        ("v6", "visit_length_3m_10m_ratio"), ("v7", "visit_length_10m_30m_ratio"), ("v8", "visit_length_30m_ratio"),
+        ("s0", "step_length_1_3_ratio"), ("s1", "step_length_4_6_ratio"), ("s2", "step_length_7_9_ratio"),
+        ("s3", "step_length_10_30_ratio"), ("s4", "step_length_30_60_ratio"), ("s5", "step_length_60_ratio"),
+    ]
+)
+
+SESSION_AGGR_STAT_BY_DAY_SQL = f"""
+WITH {SESSIONS_CTE},
+daily AS (
+  SELECT date, session_id, min(user_id) AS user_id,
+    date_diff('second', min(action_ts), max(action_ts)) AS visit_length, count(*) AS step_length
+  FROM in_range GROUP BY date, session_id
+),
+daily_cohort AS (
+  SELECT d.* FROM daily d JOIN user_info u ON d.user_id = u.user_id WHERE u.age BETWEEN 20 AND 50
+),
+per_day AS (
+  SELECT date, count(*) AS n,
+    {_DAY_COUNTS}
+  FROM daily_cohort GROUP BY date
+),
+calendar AS (
+  SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '2019-09-01', DATE '2019-09-30', INTERVAL 1 DAY) t(d)
+)
+SELECT c.date, 'session-report' AS taskid, coalesce(n, 0)::BIGINT AS session_count,
+  {_DAY_RATIOS}
+FROM calendar c LEFT JOIN per_day p ON p.date = c.date
+"""
+
+TOP10_SESSIONS_SQL = f"""
+WITH {SESSIONS_CTE},
+cohort_actions AS (
+  SELECT * FROM in_range a WHERE EXISTS (SELECT 1 FROM cohort c WHERE c.session_id IS NOT DISTINCT FROM a.session_id)
+),
+events AS (
+  SELECT click_category_id AS category_id, 1 AS k FROM cohort_actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT unnest(list_distinct(order_category_ids)), 2 FROM cohort_actions
+  UNION ALL SELECT unnest(list_distinct(pay_category_ids)), 3 FROM cohort_actions
+),
+top AS (
+  SELECT category_id FROM events GROUP BY category_id
+  ORDER BY count_if(k = 1) DESC, count_if(k = 2) DESC, count_if(k = 3) DESC, category_id LIMIT 10
+),
+clicks AS (
+  SELECT click_category_id AS categoryid, session_id AS sessionid, count(*)::BIGINT AS clickCount
+  FROM cohort_actions WHERE click_category_id IN (SELECT category_id FROM top) GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY categoryid ORDER BY clickCount DESC, sessionid ASC NULLS LAST) AS r FROM clicks)
+SELECT 'session-report' AS taskid, categoryid, sessionid, clickCount FROM ranked WHERE r <= 10
+"""

@@ -6,33 +6,10 @@ import numpy as np
 
 from clickscope.params import default_params
 from clickscope.plans import analytics, common, session_report
-from clickscope.plans.session_report_sql import SESSIONS_CTE
+from clickscope.plans.session_report_sql import TOP10_SESSIONS_SQL
 
 from tests.conftest import duck_rows, rows_of
 
-TOP10_SESSIONS_SQL = f"""
-WITH {SESSIONS_CTE},
-cohort_actions AS (
-  SELECT * FROM in_range a WHERE EXISTS (SELECT 1 FROM cohort c WHERE c.session_id IS NOT DISTINCT FROM a.session_id)
-),
-events AS (
-  SELECT click_category_id AS category_id, 1 AS k FROM cohort_actions WHERE click_category_id IS NOT NULL
-  UNION ALL SELECT unnest(list_distinct(order_category_ids)), 2 FROM cohort_actions
-  UNION ALL SELECT unnest(list_distinct(pay_category_ids)), 3 FROM cohort_actions
-),
-top AS (
-  SELECT category_id FROM events GROUP BY category_id
-  ORDER BY count_if(k = 1) DESC, count_if(k = 2) DESC, count_if(k = 3) DESC, category_id LIMIT 10
-),
-clicks AS (
-  SELECT click_category_id AS categoryid, session_id AS sessionid, count(*)::BIGINT AS clickCount
-  FROM cohort_actions WHERE click_category_id IN (SELECT category_id FROM top) GROUP BY 1, 2
-),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY categoryid ORDER BY clickCount DESC, sessionid) AS r FROM clicks)
-SELECT 'session-report' AS taskid, categoryid, sessionid, clickCount FROM ranked WHERE r <= 10
-"""
-
-
 def test_top10_sessions(spark, small_dir, scratch):
     got = rows_of(session_report.top10_sessions(spark, small_dir, out_dir=f"{scratch}/top10"))
     assert got == duck_rows(TOP10_SESSIONS_SQL, small_dir)
