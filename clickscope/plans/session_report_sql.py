@@ -275,3 +275,38 @@ clicks AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY categoryid ORDER BY clickCount DESC, sessionid ASC NULLS LAST) AS r FROM clicks)
 SELECT 'session-report' AS taskid, categoryid, sessionid, clickCount FROM ranked WHERE r <= 10
 """
+
+
+def _task_sql(taskid: str, start: str, end: str, where: str) -> str:
+    """One task's report row: its own date range and cohort condition."""
+    return f"""
+SELECT * FROM (
+  WITH {ACTIONS_CTE},
+  sessions AS (
+    SELECT session_id, min(user_id) AS user_id,
+      date_diff('second', min(action_ts), max(action_ts)) AS visit_length, count(*) AS step_length,
+      coalesce(list_sort(list_distinct(list(search_keyword))), []::VARCHAR[]) AS search_keywords
+    FROM actions WHERE date BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY session_id
+  ),
+  cohort AS (
+    SELECT s.*, u.age, u.sex FROM sessions s JOIN user_info u ON s.user_id = u.user_id WHERE {where}
+  )
+  SELECT '{taskid}' AS taskid, count(*)::BIGINT AS session_count,
+    {_REPORT_COLUMNS}
+  FROM cohort
+)"""
+
+
+# The default scheduled tasks: (taskid, first day, last day, cohort condition).
+_DEFAULT_TASKS = [
+    ("september", "2019-09-01", "2019-09-30", "age BETWEEN 20 AND 50"),
+    ("week-1", "2019-09-01", "2019-09-07", "age BETWEEN 20 AND 50"),
+    ("week-2", "2019-09-08", "2019-09-14", "age BETWEEN 20 AND 50"),
+    ("week-3", "2019-09-15", "2019-09-21", "age BETWEEN 20 AND 50"),
+    ("week-4", "2019-09-22", "2019-09-30", "age BETWEEN 20 AND 50"),
+    ("september-female", "2019-09-01", "2019-09-30", "age BETWEEN 20 AND 50 AND sex = 'female'"),
+    ("september-all-ages", "2019-09-01", "2019-09-30", "TRUE"),
+    ("september-young", "2019-09-01", "2019-09-30", "age BETWEEN 18 AND 29"),
+]
+
+SESSION_REPORTS_FOR_TASKS_SQL = "\nUNION ALL\n".join(_task_sql(*task) for task in _DEFAULT_TASKS)
