@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.times import seconds_between
 from clickscope.operators.explore import category_counts
+from clickscope.storage import cut_lineage
 
 
 def category_action_counts(actions: DataFrame) -> DataFrame:
@@ -155,18 +156,48 @@ def user_retention(actions: DataFrame, days: int = 7) -> DataFrame:
 def session_gap_split(actions: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """Parts of each session separated by inactivity longer than ``gap_minutes``.
 
-    Rows are first counted per (session, time), so the ordered window runs over
-    the distinct times of a session rather than its rows.
+    Rows are first counted per (session, time), then ordered in two levels so
+    that no task orders a whole session.  Within each (session, day) an ordered
+    window finds the gaps and cuts the day into pieces.  A per-day summary
+    (first and last time, gaps inside), ordered over the session's days with
+    one row per day, links each day to the one before and gives the part number
+    at the start of every day.  Pieces, about as many as the parts returned,
+    are written once, so both levels read them without scanning the actions
+    again.
     """
-    points = actions.groupBy("session_id", "action_ts").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("session_id").orderBy("action_ts")
-    prev = F.lag("action_ts").over(w)
-    gap = F.when(seconds_between(prev, F.col("action_ts")) > F.lit(float(gap_minutes) * 60.0), 1).otherwise(0)
-    parts = points.withColumn("new_part", gap).withColumn(
-        "part", (F.sum("new_part").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int")
+    gap_seconds = F.lit(float(gap_minutes) * 60.0)
+    points = actions.groupBy("session_id", "action_ts").agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "day", F.to_date("action_ts")
+    )
+    in_day = Window.partitionBy("session_id", "day").orderBy("action_ts")
+    prev = F.lag("action_ts").over(in_day)
+    gapped = points.withColumn("gap", F.when(seconds_between(prev, F.col("action_ts")) > gap_seconds, 1).otherwise(0))
+    gapped = gapped.withColumn("within", F.sum("gap").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = cut_lineage(
+        gapped.groupBy("session_id", "day", "within").agg(
+            F.min("action_ts").alias("start_time"), F.max("action_ts").alias("end_time"), F.sum("c").alias("actions")
+        )
+    )
+    days = pieces.groupBy("session_id", "day").agg(
+        F.min("start_time").alias("first_ts"), F.max("end_time").alias("last_ts"), F.max("within").alias("day_gaps")
+    )
+    over_days = Window.partitionBy("session_id").orderBy("day")
+    opens = F.when(seconds_between(F.lag("last_ts").over(over_days), F.col("first_ts")) > gap_seconds, 1).otherwise(0)
+    days = days.withColumn("opens", opens).withColumn(
+        "start_part",
+        F.coalesce(F.sum(F.col("opens") + F.col("day_gaps")).over(over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        + F.col("opens")
+        + 1,
+    )
+    starts = days.select(F.col("session_id").alias("d_session"), F.col("day").alias("d_day"), "start_part")
+    joined = pieces.join(
+        starts, pieces["session_id"].eqNullSafe(starts["d_session"]) & pieces["day"].eqNullSafe(starts["d_day"])
+    )
+    parts = joined.select(
+        "session_id", "start_time", "end_time", "actions", (F.col("start_part") + F.col("within")).cast("int").alias("part")
     )
     return parts.groupBy("session_id", "part").agg(
-        F.min("action_ts").alias("start_time"),
-        F.max("action_ts").alias("end_time"),
-        F.sum("c").cast("bigint").alias("actions"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("actions").cast("bigint").alias("actions"),
     )

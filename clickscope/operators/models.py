@@ -76,8 +76,10 @@ def session_early_features(actions: DataFrame, early: int = EARLY_ACTIONS) -> Da
     features, so the label does not leak.  Rows are first counted per
     (session, time, page) with their kinds, and the early actions are the runs
     that start within the first ``early`` rows in (time, page) order (a run of
-    tied rows is taken whole).  The ordered window therefore spans a session's
-    distinct (time, page) pairs, never its raw rows.
+    tied rows is taken whole).  Every run holds at least one row, so these are
+    among the first ``early`` runs: a ``row_number() <= early`` filter, which
+    Spark applies as a per-task limit before the exchange, so even a hot
+    session reaches its final task as a few rows per map task.
     """
     runs = actions.groupBy("session_id", "action_ts", "page_id").agg(
         F.count(F.lit(1)).alias("c"),
@@ -87,17 +89,26 @@ def session_early_features(actions: DataFrame, early: int = EARLY_ACTIONS) -> Da
         F.max((F.size("pay_category_ids") > 0).cast("int")).alias("paid"),
         F.max(F.col("user_id").isNotNull().cast("int")).alias("known"),
     )
-    w = Window.partitionBy("session_id").orderBy("action_ts", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = runs.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    labels = actions.groupBy(F.col("session_id").alias("l_session")).agg(
+        F.max((F.size("pay_category_ids") > 0).cast("int")).cast("double").alias("label")
+    )
+    order = Window.partitionBy("session_id").orderBy("action_ts", "page_id")
+    first_runs = runs.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= F.lit(int(early)))
+    ranked = first_runs.withColumn(
+        "before", F.coalesce(F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
     head = F.col("before") < F.lit(int(early))
-    return ranked.groupBy("session_id").agg(
-        F.max("paid").cast("double").alias("label"),
+    features = ranked.groupBy("session_id").agg(
         F.sum(F.when(head, F.col("searches")).otherwise(0)).cast("double").alias("early_searches"),
         F.sum(F.when(head, F.col("clicks")).otherwise(0)).cast("double").alias("early_clicks"),
         F.sum(F.when(head, F.col("orders")).otherwise(0)).cast("double").alias("early_orders"),
         F.count_distinct(F.when(head, F.col("page_id"))).cast("double").alias("early_pages"),
         F.max(F.when(head, F.col("known")).otherwise(0)).cast("double").alias("logged_in"),
     )
+    joined = features.join(labels, features["session_id"].eqNullSafe(labels["l_session"]))
+    return joined.select(
+        "session_id", "label", "early_searches", "early_clicks", "early_orders", "early_pages", "logged_in"
+    )
 
 
 def pay_propensity_model(actions: DataFrame, early: int = EARLY_ACTIONS, seed: int = 11) -> DataFrame:

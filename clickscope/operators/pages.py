@@ -25,33 +25,54 @@ def page_runs(actions: DataFrame) -> DataFrame:
     return actions.groupBy("session_id", "action_ts", "page_id").agg(F.count(F.lit(1)).alias("c"))
 
 
+_EDGE = "struct<edge:int,session_id:string,day:date,from_page:bigint,to_page:bigint,moves:bigint>"
+
+
 def page_transition_counts(actions: DataFrame) -> DataFrame:
     """How often each direct page-to-page move occurs within sessions (self-moves included).
 
-    Moves come from three places: repeats of a page at one time (c - 1 self-moves),
-    consecutive distinct pages at one time (ordered by page), and the last page
-    of one time to the first page of the session's next time.
+    Over the collapsed runs ordered by (time, page), a session's moves are the
+    c - 1 repeats inside each run plus one move from each run to the next.  So
+    that no task orders a whole session, runs are linked in two levels.  One
+    ordered window per (session, day) emits the moves inside the day (edge 0)
+    and the day's first run (edge 1) and last run (edge 2); the boundary runs,
+    two rows per session day, are then ordered over the session to link each
+    day's last run to the next day's first run.  Both levels read the same
+    window output, so the actions are scanned and shuffled once.
     """
-    runs = page_runs(actions)
-    repeats = runs.where(F.col("c") > 1).select(
-        F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"), (F.col("c") - 1).alias("moves")
+    runs = page_runs(actions).withColumn("day", F.to_date("action_ts"))
+    in_day = Window.partitionBy("session_id", "day").orderBy("action_ts", "page_id")
+    linked = (
+        runs.withColumn("next_page", F.lead("page_id").over(in_day))
+        .withColumn("is_first", F.lag(F.lit(1)).over(in_day).isNull())
+        .withColumn("is_last", F.lead(F.lit(1)).over(in_day).isNull())
     )
-    same_time = Window.partitionBy("session_id", "action_ts").orderBy("page_id")
-    within = (
-        runs.withColumn("to_page", F.lead("page_id").over(same_time))
-        .where(F.col("to_page").isNotNull())
-        .select(F.col("page_id").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
+    none = F.lit(None)
+    page, sess, day = F.col("page_id"), F.col("session_id"), F.col("day")
+
+    def edge(cond, *fields):
+        return F.when(cond, F.array(F.struct(*fields).cast(_EDGE))).otherwise(F.array().cast(f"array<{_EDGE}>"))
+
+    edges = linked.select(
+        F.inline(
+            F.concat(
+                edge(F.col("c") > 1, F.lit(0), none, none, page, page, F.col("c") - 1),
+                edge(F.col("next_page").isNotNull(), F.lit(0), none, none, page, F.col("next_page"), F.lit(1)),
+                edge(F.col("is_first"), F.lit(1), sess, day, none, page, none),
+                edge(F.col("is_last"), F.lit(2), sess, day, page, none, none),
+            )
+        )
     )
-    ends = runs.groupBy("session_id", "action_ts").agg(F.min("page_id").alias("first_page"), F.max("page_id").alias("last_page"))
-    next_time = Window.partitionBy("session_id").orderBy("action_ts")
-    across = (
-        ends.withColumn("to_page", F.lead("first_page").over(next_time))
-        .where(F.col("to_page").isNotNull())
-        .select(F.col("last_page").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
+    within_days = edges.where(F.col("edge") == 0).select("from_page", "to_page", "moves")
+    over_days = Window.partitionBy("session_id").orderBy("day", "edge")
+    across_days = (
+        edges.where(F.col("edge") > 0)
+        .withColumn("prev_last", F.lag("from_page").over(over_days))
+        .where((F.col("edge") == 1) & F.col("prev_last").isNotNull() & F.col("to_page").isNotNull())
+        .select(F.col("prev_last").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
     )
     return (
-        repeats.unionByName(within)
-        .unionByName(across)
+        within_days.unionByName(across_days)
         .groupBy("from_page", "to_page")
         .agg(F.sum("moves").cast("bigint").alias("moves"))
     )

@@ -72,3 +72,42 @@ def test_recommendations_per_user(spark, small_dir):
     for r in rows:
         per_user.setdefault(r.user_id, []).append(r.rank)
     assert per_user and all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 5 for ranks in per_user.values())
+
+
+def _brute_early_features(rows, early):
+    """Features of each session's first ``early`` rows, runs of tied (time, page) rows taken whole."""
+    by_session: dict = {}
+    for r in rows:
+        by_session.setdefault(r.session_id, []).append(r)
+    out = {}
+    for s, rs in by_session.items():
+        runs: dict = {}
+        for r in rs:
+            runs.setdefault((r.action_ts, r.page_id), []).append(r)
+        before, head = 0, []
+        for key in sorted(runs, key=lambda k: (k[0] is not None, k[0], k[1] is not None, k[1])):
+            if before < early:
+                head.extend(runs[key])
+            before += len(runs[key])
+        out[s] = (
+            float(any(len(r.pay_category_ids or []) > 0 for r in rs)),
+            float(sum(r.search_keyword is not None for r in head)),
+            float(sum(r.click_category_id is not None for r in head)),
+            float(sum(len(r.order_category_ids or []) > 0 for r in head)),
+            float(len({r.page_id for r in head if r.page_id is not None})),
+            float(any(r.user_id is not None for r in head)),
+        )
+    return out
+
+
+def test_early_features_match_brute_force(spark, small_dir, odd_dir):
+    from clickscope.operators.models import session_early_features
+
+    for data in (small_dir, odd_dir):
+        actions = common.all_actions(spark, data)
+        for early in (1, 5):
+            got = {
+                r.session_id: (r.label, r.early_searches, r.early_clicks, r.early_orders, r.early_pages, r.logged_in)
+                for r in session_early_features(actions, early).collect()
+            }
+            assert got == _brute_early_features(actions.collect(), early)

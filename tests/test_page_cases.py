@@ -69,3 +69,53 @@ def test_gap_split(spark):
     parts = session_gap_split(normalize.normalize_actions(raw_actions(spark, rows)), 30)
     got = sorted((r.session_id, r.part, r.actions) for r in parts.collect())
     assert got == [("g", 1, 3), ("g", 2, 1), ("h", 1, 1)]
+
+
+def _multi_day_sessions(seed: int) -> list[dict]:
+    """Sessions spread over three days, with actions close to midnight and repeats."""
+    rng = random.Random(seed)
+    rows = []
+    for s in ["a", "b", None]:
+        for _ in range(rng.randint(1, 60)):
+            day = rng.choice(["2019-09-03", "2019-09-04", "2019-09-06"])
+            clock = rng.choice(["00:00:05", "00:20:00", "09:00:00", "09:00:00", "23:45:00", "23:59:59"])
+            rows.append(dict(session_id=s, action_time=f"{day} {clock}", page_id=rng.randint(1, 3)))
+    return rows
+
+
+def _brute_parts(rows, gap_seconds):
+    import datetime as dt
+
+    out = {}
+    by_session: dict = {}
+    for r in rows:
+        by_session.setdefault(r["session_id"], []).append(dt.datetime.fromisoformat(r["action_time"]))
+    for s, times in by_session.items():
+        times.sort()
+        part, prev = 1, None
+        for t in times:
+            if prev is not None and (t - prev).total_seconds() > gap_seconds:
+                part += 1
+            out[(s, part)] = out.get((s, part), 0) + 1
+            prev = t
+    return out
+
+
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_moves_across_days(spark, seed):
+    rows = _multi_day_sessions(seed)
+    actions = normalize.normalize_actions(raw_actions(spark, rows))
+    got = {(r.from_page, r.to_page): r.moves for r in pages.page_transition_counts(actions).collect()}
+    want: dict = {}
+    for seq in _sequences(rows).values():
+        for a, b in zip(seq, seq[1:]):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
+
+
+@pytest.mark.parametrize("seed,gap", [(5, 30), (6, 30), (7, 600), (8, 1)])
+def test_gap_split_across_days(spark, seed, gap):
+    rows = _multi_day_sessions(seed)
+    parts = session_gap_split(normalize.normalize_actions(raw_actions(spark, rows)), gap)
+    got = {(r.session_id, r.part): r.actions for r in parts.collect()}
+    assert got == _brute_parts(rows, gap * 60)
