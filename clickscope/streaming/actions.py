@@ -90,11 +90,42 @@ _SESSION_CHANGE = (
     "session_id string, sign int, user_id long, visit_length long, step_length long, "
     "search_keywords array<string>, click_category_ids array<long>"
 )
+# One partial summary of a session's rows within one input chunk.
+_SESSION_PARTIAL = (
+    "session_id string, user_id long, first_s long, last_s long, steps long, "
+    "keywords array<string>, categories array<long>"
+)
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def _partial_sessions(batches):
+    """Combine the rows of each Arrow chunk per session before the state exchange.
+
+    A map-side combine: a session with many rows in a micro-batch reaches its
+    state as one partial row per chunk instead of row by row.
+    """
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        out = (
+            pdf.groupby("session_id", dropna=False, sort=False)
+            .agg(
+                user_id=("user_id", "min"),
+                first_s=("t", "min"),
+                last_s=("t", "max"),
+                steps=("t", "size"),
+                keywords=("search_keyword", lambda v: sorted(set(v.dropna()))),
+                categories=("click_category_id", lambda v: sorted({int(c) for c in v.dropna()})),
+            )
+            .reset_index()
+        )
+        out["session_id"] = out["session_id"].astype(object).where(out["session_id"].notna(), None)
+        out["user_id"] = out["user_id"].astype("Int64")
+        yield out[["session_id", "user_id", "first_s", "last_s", "steps", "keywords", "categories"]]
+
+
 def _merge_session(key, batches, state):
-    """Fold a session's new rows into its state; emit its old summary (-1) and new one (+1)."""
+    """Fold a session's new partial rows into its state; emit its old summary (-1) and new one (+1)."""
     import pandas as pd
 
     if state.exists:
@@ -109,12 +140,14 @@ def _merge_session(key, batches, state):
         if len(users):
             low = int(users.min())
             user = low if user is None else min(user, low)
-        lo, hi = int(pdf["t"].min()), int(pdf["t"].max())
+        lo, hi = int(pdf["first_s"].min()), int(pdf["last_s"].max())
         first_s = lo if first_s is None else min(first_s, lo)
         last_s = hi if last_s is None else max(last_s, hi)
-        steps += len(pdf)
-        keywords.update(pdf["search_keyword"].dropna().tolist())
-        categories.update(int(c) for c in pdf["click_category_id"].dropna().tolist())
+        steps += int(pdf["steps"].sum())
+        for values in pdf["keywords"]:
+            keywords.update(values)
+        for values in pdf["categories"]:
+            categories.update(int(c) for c in values)
     new_keywords, new_categories = sorted(keywords), sorted(categories)
     state.update((user, first_s, last_s, steps, new_keywords, new_categories))
     rows = []
@@ -129,8 +162,10 @@ def session_changes(actions: DataFrame) -> DataFrame:
     """Streaming signed session summaries: each changed session's previous summary
     with sign -1 and its new summary with sign +1.
 
-    The per-session state lives in the state store, keyed by ``session_id``; only
-    sessions that receive rows in a batch are touched.
+    Rows are first combined per session within each input chunk (a stateless
+    map-side step), then the per-session state, kept in the state store and
+    keyed by ``session_id``, folds in the partial rows; only sessions that
+    receive rows in a batch are touched.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -138,7 +173,8 @@ def session_changes(actions: DataFrame) -> DataFrame:
         "session_id", "user_id", "search_keyword", "click_category_id",
         seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("action_ts")).alias("t"),
     )
-    return rows.groupBy("session_id").applyInPandasWithState(
+    partial = rows.mapInPandas(_partial_sessions, _SESSION_PARTIAL)
+    return partial.groupBy("session_id").applyInPandasWithState(
         _merge_session, _SESSION_CHANGE, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
