@@ -92,24 +92,31 @@ _SESSION_CHANGE = (
 )
 # One partial summary of a session's rows within one input chunk.
 _SESSION_PARTIAL = (
-    "session_id string, user_id long, first_s long, last_s long, steps long, "
+    "session_id string, has_user boolean, user_id long, first_s long, last_s long, steps long, "
     "keywords array<string>, categories array<long>"
 )
 _EPOCH = "1970-01-01 00:00:00"
+# Stands for an absent user id while taking a minimum over exact 64-bit ids.
+_NO_USER = 2**63 - 1
 
 
 def _partial_sessions(batches):
     """Combine the rows of each Arrow chunk per session before the state exchange.
 
     A map-side combine: a session with many rows in a micro-batch reaches its
-    state as one partial row per chunk instead of row by row.
+    state as one partial row per chunk instead of row by row.  User ids arrive
+    with absent ones as 0 plus a ``has_user`` flag, so pandas keeps them as exact
+    64-bit integers.
     """
     for pdf in batches:
         if pdf.empty:
             continue
+        known = pdf["user_id"].where(pdf["has_user"], _NO_USER)
         out = (
-            pdf.groupby("session_id", dropna=False, sort=False)
+            pdf.assign(user_id=known)
+            .groupby("session_id", dropna=False, sort=False)
             .agg(
+                has_user=("has_user", "any"),
                 user_id=("user_id", "min"),
                 first_s=("t", "min"),
                 last_s=("t", "max"),
@@ -120,8 +127,8 @@ def _partial_sessions(batches):
             .reset_index()
         )
         out["session_id"] = out["session_id"].astype(object).where(out["session_id"].notna(), None)
-        out["user_id"] = out["user_id"].astype("Int64")
-        yield out[["session_id", "user_id", "first_s", "last_s", "steps", "keywords", "categories"]]
+        out["user_id"] = out["user_id"].where(out["has_user"], 0)
+        yield out[["session_id", "has_user", "user_id", "first_s", "last_s", "steps", "keywords", "categories"]]
 
 
 def _merge_session(key, batches, state):
@@ -136,7 +143,7 @@ def _merge_session(key, batches, state):
         user, first_s, last_s, steps, keywords, categories = None, None, None, 0, set(), set()
         old = None
     for pdf in batches:
-        users = pdf["user_id"].dropna()
+        users = pdf.loc[pdf["has_user"], "user_id"]
         if len(users):
             low = int(users.min())
             user = low if user is None else min(user, low)
@@ -170,7 +177,11 @@ def session_changes(actions: DataFrame) -> DataFrame:
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     rows = actions.select(
-        "session_id", "user_id", "search_keyword", "click_category_id",
+        "session_id",
+        F.col("user_id").isNotNull().alias("has_user"),
+        F.coalesce(F.col("user_id"), F.lit(0).cast("bigint")).alias("user_id"),
+        "search_keyword",
+        "click_category_id",
         seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("action_ts")).alias("t"),
     )
     partial = rows.mapInPandas(_partial_sessions, _SESSION_PARTIAL)

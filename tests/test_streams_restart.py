@@ -71,3 +71,29 @@ def test_session_jobs_resume(spark, small_dir, scratch):
     assert_same_rows(ingested, streams_sql.STREAM_INGEST_ACTIONS_SQL, small_dir)
     report = streams.stream_session_aggr_stat(spark, src, out_dir=f"{scratch}/live-report")
     assert rows_of(report) == rows_of(session_aggr_stat_frame(spark, small_dir))
+
+
+def test_partial_sessions_keep_exact_ids():
+    import pandas as pd
+
+    from clickscope.streaming.actions import _partial_sessions
+
+    big = 2**62 + 1
+    chunk = pd.DataFrame({
+        "session_id": ["s", "s", None, None, "t"],
+        "has_user": [True, False, False, False, True],
+        "user_id": [big, 0, 0, 0, big + 2],
+        "search_keyword": ["a", None, "b", "b", None],
+        "click_category_id": [None, 3.0, None, 1.0, None],
+        "t": [10, 5, 7, 9, 1],
+    })
+    out = pd.concat(list(_partial_sessions(iter([chunk]))))
+    got = {
+        r.session_id: (bool(r.has_user), int(r.user_id), r.first_s, r.last_s, r.steps, list(r.keywords), list(r.categories))
+        for r in out.itertuples()
+    }
+    assert got == {
+        "s": (True, big, 5, 10, 2, ["a"], [3]),
+        None: (False, 0, 7, 9, 2, ["b"], [1]),
+        "t": (True, big + 2, 1, 1, 1, [], []),
+    }
