@@ -94,30 +94,54 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     return actions.join(ids, on=actions["session_id"].eqNullSafe(ids["session_id"]), how="left_semi")
 
 
-def category_events(actions: DataFrame) -> DataFrame:
-    """One row per (action, category, kind): a click, or each distinct ordered or paid id."""
+def category_events(actions: DataFrame, *keep: str) -> DataFrame:
+    """One row per (action, category, kind): a click, or each distinct ordered or paid id.
+
+    ``keep`` names action columns carried onto every event row.
+    """
     click = F.when(
         F.col("click_category_id").isNotNull(),
         F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit(1).alias("k"))),
     ).otherwise(F.array().cast("array<struct<category_id:bigint,k:int>>"))
     order = F.transform(F.array_distinct("order_category_ids"), lambda x: F.struct(x.alias("category_id"), F.lit(2).alias("k")))
     pay = F.transform(F.array_distinct("pay_category_ids"), lambda x: F.struct(x.alias("category_id"), F.lit(3).alias("k")))
-    return actions.select(F.inline(F.concat(click, order, pay)))
+    return actions.select(*keep, F.inline(F.concat(click, order, pay)))
 
 
-def category_counts(actions: DataFrame) -> DataFrame:
-    """Clicks, orders and payments per category id (partial counts per task)."""
+def _kind_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     k = F.col("k")
-    return category_events(actions).groupBy("category_id").agg(
+    return events.groupBy(*keys).agg(
         F.count_if(k == 1).alias("click_count"),
         F.count_if(k == 2).alias("order_count"),
         F.count_if(k == 3).alias("pay_count"),
     )
 
 
+def category_counts(actions: DataFrame) -> DataFrame:
+    """Clicks, orders and payments per category id (partial counts per task)."""
+    return _kind_counts(category_events(actions), ["category_id"])
+
+
+def category_session_counts(actions: DataFrame) -> DataFrame:
+    """Clicks, orders and payments per (category, session): both top-10 rankings
+    derive from this one table, so the actions are read once for the two."""
+    return _kind_counts(category_events(actions, "session_id"), ["category_id", "session_id"])
+
+
+def counts_by_category(category_sessions: DataFrame) -> DataFrame:
+    """Per-category totals of a ``category_session_counts`` table."""
+    return category_sessions.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("click_count", "order_count", "pay_count")]
+    )
+
+
 def top10_categories(actions: DataFrame, taskid: str) -> DataFrame:
     """The ten categories with most clicks, then orders, then payments (ties by id)."""
-    counts = category_counts(actions)
+    return top10_of_counts(category_counts(actions), taskid)
+
+
+def top10_of_counts(counts: DataFrame, taskid: str) -> DataFrame:
+    """The ten rows of per-category counts with most clicks, then orders, then payments (ties by id)."""
     top = counts.orderBy(
         F.col("click_count").desc(), F.col("order_count").desc(), F.col("pay_count").desc(), F.col("category_id").asc()
     ).limit(10)
@@ -130,30 +154,28 @@ def top10_categories(actions: DataFrame, taskid: str) -> DataFrame:
     )
 
 
-def top10_sessions(actions: DataFrame, top_categories: DataFrame, taskid: str) -> DataFrame:
+def top10_sessions(category_sessions: DataFrame, top_categories: DataFrame, taskid: str) -> DataFrame:
     """For each given category, the ten sessions with most clicks on it.
 
-    Ties are broken by session id, a session without an id ranking last.
+    ``category_sessions`` holds click counts per (category, session), as made
+    by ``category_session_counts``.  Ties are broken by session id, a session
+    without an id ranking last.
 
     The category list has at most ten rows, so it is broadcast.  The per-category
     ranking is a ``row_number() <= 10`` filter, which Spark evaluates as a
     partial top-10 on the map side before the exchange.
     """
-    cats = F.broadcast(top_categories.select(F.col("categoryid").alias("click_category_id")))
-    clicks = (
-        actions.join(cats, on="click_category_id", how="inner")
-        .groupBy("click_category_id", "session_id")
-        .agg(F.count(F.lit(1)).alias("clickCount"))
-    )
-    w = Window.partitionBy("click_category_id").orderBy(F.col("clickCount").desc(), F.col("session_id").asc_nulls_last())
+    cats = F.broadcast(top_categories.select(F.col("categoryid").alias("category_id")))
+    clicks = category_sessions.join(cats, on="category_id", how="inner").where(F.col("click_count") > 0)
+    w = Window.partitionBy("category_id").orderBy(F.col("click_count").desc(), F.col("session_id").asc_nulls_last())
     return (
         clicks.withColumn("r", F.row_number().over(w))
         .where(F.col("r") <= 10)
         .select(
             F.lit(taskid).alias("taskid"),
-            F.col("click_category_id").alias("categoryid"),
+            F.col("category_id").alias("categoryid"),
             F.col("session_id").alias("sessionid"),
-            "clickCount",
+            F.col("click_count").alias("clickCount"),
         )
     )
 

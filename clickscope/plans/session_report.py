@@ -261,12 +261,17 @@ def top10_categories(
 def top10_sessions(
     spark: SparkSession, data_dir: str, params: TaskParams | dict | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """For each top category, the ten cohort sessions clicking it most; written to ``top10_session``."""
+    """For each top category, the ten cohort sessions clicking it most; written to ``top10_session``.
+
+    Counts per (category, session) are computed once and written; the top
+    categories and the per-category session ranking both read them.
+    """
     params = _params(params)
     actions = common.actions_in_range(spark, data_dir, params.start_date, params.end_date)
     cohort_actions = explore.cohort_actions(actions, common.cohort(spark, data_dir, params))
-    top = cut_lineage(explore.top10_categories(cohort_actions, params.taskid))
-    rows = cut_lineage(explore.top10_sessions(cohort_actions, top, params.taskid))
+    per_session = cut_lineage(explore.category_session_counts(cohort_actions))
+    top = cut_lineage(explore.top10_of_counts(explore.counts_by_category(per_session), params.taskid))
+    rows = cut_lineage(explore.top10_sessions(per_session, top, params.taskid))
     rows.write.mode("append").parquet(f"{_out(spark, out_dir, 'session_report')}/top10_session")
     return rows
 
