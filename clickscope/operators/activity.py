@@ -157,41 +157,41 @@ def session_gap_split(actions: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """Parts of each session separated by inactivity longer than ``gap_minutes``.
 
     Rows are first counted per (session, time), then ordered in two levels so
-    that no task orders a whole session.  Within each (session, day) an ordered
-    window finds the gaps and cuts the day into pieces.  A per-day summary
-    (first and last time, gaps inside), ordered over the session's days with
-    one row per day, links each day to the one before and gives the part number
-    at the start of every day.  Pieces, about as many as the parts returned,
-    are written once, so both levels read them without scanning the actions
-    again.
+    that no task orders a whole session.  Within each (session, hour) an
+    ordered window finds the gaps and cuts the hour into pieces.  A per-hour
+    summary (first and last time, gaps inside), ordered over the session's
+    hours with one row per hour, links each hour to the one before and gives
+    the part number at the start of every hour.  Pieces, about as many as the
+    parts returned, are written once, so both levels read them without
+    scanning the actions again.
     """
     gap_seconds = F.lit(float(gap_minutes) * 60.0)
     points = actions.groupBy("session_id", "action_ts").agg(F.count(F.lit(1)).alias("c")).withColumn(
-        "day", F.to_date("action_ts")
+        "hour", F.date_trunc("hour", F.col("action_ts"))
     )
-    in_day = Window.partitionBy("session_id", "day").orderBy("action_ts")
-    prev = F.lag("action_ts").over(in_day)
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("action_ts")
+    prev = F.lag("action_ts").over(in_hour)
     gapped = points.withColumn("gap", F.when(seconds_between(prev, F.col("action_ts")) > gap_seconds, 1).otherwise(0))
-    gapped = gapped.withColumn("within", F.sum("gap").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    gapped = gapped.withColumn("within", F.sum("gap").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = cut_lineage(
-        gapped.groupBy("session_id", "day", "within").agg(
+        gapped.groupBy("session_id", "hour", "within").agg(
             F.min("action_ts").alias("start_time"), F.max("action_ts").alias("end_time"), F.sum("c").alias("actions")
         )
     )
-    days = pieces.groupBy("session_id", "day").agg(
-        F.min("start_time").alias("first_ts"), F.max("end_time").alias("last_ts"), F.max("within").alias("day_gaps")
+    hours = pieces.groupBy("session_id", "hour").agg(
+        F.min("start_time").alias("first_ts"), F.max("end_time").alias("last_ts"), F.max("within").alias("hour_gaps")
     )
-    over_days = Window.partitionBy("session_id").orderBy("day")
-    opens = F.when(seconds_between(F.lag("last_ts").over(over_days), F.col("first_ts")) > gap_seconds, 1).otherwise(0)
-    days = days.withColumn("opens", opens).withColumn(
+    over_hours = Window.partitionBy("session_id").orderBy("hour")
+    opens = F.when(seconds_between(F.lag("last_ts").over(over_hours), F.col("first_ts")) > gap_seconds, 1).otherwise(0)
+    hours = hours.withColumn("opens", opens).withColumn(
         "start_part",
-        F.coalesce(F.sum(F.col("opens") + F.col("day_gaps")).over(over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        F.coalesce(F.sum(F.col("opens") + F.col("hour_gaps")).over(over_hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         + F.col("opens")
         + 1,
     )
-    starts = days.select(F.col("session_id").alias("d_session"), F.col("day").alias("d_day"), "start_part")
+    starts = hours.select(F.col("session_id").alias("h_session"), F.col("hour").alias("h_hour"), "start_part")
     joined = pieces.join(
-        starts, pieces["session_id"].eqNullSafe(starts["d_session"]) & pieces["day"].eqNullSafe(starts["d_day"])
+        starts, pieces["session_id"].eqNullSafe(starts["h_session"]) & pieces["hour"].eqNullSafe(starts["h_hour"])
     )
     parts = joined.select(
         "session_id", "start_time", "end_time", "actions", (F.col("start_part") + F.col("within")).cast("int").alias("part")

@@ -25,7 +25,7 @@ def page_runs(actions: DataFrame) -> DataFrame:
     return actions.groupBy("session_id", "action_ts", "page_id").agg(F.count(F.lit(1)).alias("c"))
 
 
-_EDGE = "struct<edge:int,session_id:string,day:date,from_page:bigint,to_page:bigint,moves:bigint>"
+_EDGE = "struct<edge:int,session_id:string,hour:timestamp_ntz,from_page:bigint,to_page:bigint,moves:bigint>"
 
 
 def page_transition_counts(actions: DataFrame) -> DataFrame:
@@ -34,21 +34,21 @@ def page_transition_counts(actions: DataFrame) -> DataFrame:
     Over the collapsed runs ordered by (time, page), a session's moves are the
     c - 1 repeats inside each run plus one move from each run to the next.  So
     that no task orders a whole session, runs are linked in two levels.  One
-    ordered window per (session, day) emits the moves inside the day (edge 0)
-    and the day's first run (edge 1) and last run (edge 2); the boundary runs,
-    two rows per session day, are then ordered over the session to link each
-    day's last run to the next day's first run.  Both levels read the same
+    ordered window per (session, hour) emits the moves inside the hour (edge 0)
+    and the hour's first run (edge 1) and last run (edge 2); the boundary runs,
+    two rows per session hour, are then ordered over the session to link each
+    hour's last run to the next hour's first run.  Both levels read the same
     window output, so the actions are scanned and shuffled once.
     """
-    runs = page_runs(actions).withColumn("day", F.to_date("action_ts"))
-    in_day = Window.partitionBy("session_id", "day").orderBy("action_ts", "page_id")
+    runs = page_runs(actions).withColumn("hour", F.date_trunc("hour", F.col("action_ts")))
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("action_ts", "page_id")
     linked = (
-        runs.withColumn("next_page", F.lead("page_id").over(in_day))
-        .withColumn("is_first", F.lag(F.lit(1)).over(in_day).isNull())
-        .withColumn("is_last", F.lead(F.lit(1)).over(in_day).isNull())
+        runs.withColumn("next_page", F.lead("page_id").over(in_hour))
+        .withColumn("is_first", F.lag(F.lit(1)).over(in_hour).isNull())
+        .withColumn("is_last", F.lead(F.lit(1)).over(in_hour).isNull())
     )
     none = F.lit(None)
-    page, sess, day = F.col("page_id"), F.col("session_id"), F.col("day")
+    page, sess, hour = F.col("page_id"), F.col("session_id"), F.col("hour")
 
     def edge(cond, *fields):
         return F.when(cond, F.array(F.struct(*fields).cast(_EDGE))).otherwise(F.array().cast(f"array<{_EDGE}>"))
@@ -58,21 +58,21 @@ def page_transition_counts(actions: DataFrame) -> DataFrame:
             F.concat(
                 edge(F.col("c") > 1, F.lit(0), none, none, page, page, F.col("c") - 1),
                 edge(F.col("next_page").isNotNull(), F.lit(0), none, none, page, F.col("next_page"), F.lit(1)),
-                edge(F.col("is_first"), F.lit(1), sess, day, none, page, none),
-                edge(F.col("is_last"), F.lit(2), sess, day, page, none, none),
+                edge(F.col("is_first"), F.lit(1), sess, hour, none, page, none),
+                edge(F.col("is_last"), F.lit(2), sess, hour, page, none, none),
             )
         )
     )
-    within_days = edges.where(F.col("edge") == 0).select("from_page", "to_page", "moves")
-    over_days = Window.partitionBy("session_id").orderBy("day", "edge")
-    across_days = (
+    within_hours = edges.where(F.col("edge") == 0).select("from_page", "to_page", "moves")
+    over_hours = Window.partitionBy("session_id").orderBy("hour", "edge")
+    across_hours = (
         edges.where(F.col("edge") > 0)
-        .withColumn("prev_last", F.lag("from_page").over(over_days))
+        .withColumn("prev_last", F.lag("from_page").over(over_hours))
         .where((F.col("edge") == 1) & F.col("prev_last").isNotNull() & F.col("to_page").isNotNull())
         .select(F.col("prev_last").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
     )
     return (
-        within_days.unionByName(across_days)
+        within_hours.unionByName(across_hours)
         .groupBy("from_page", "to_page")
         .agg(F.sum("moves").cast("bigint").alias("moves"))
     )
