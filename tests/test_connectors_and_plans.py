@@ -81,3 +81,24 @@ def test_no_python_in_session_jobs(spark, small_dir):
     for job in (analytics.session_summary, analytics.category_co_click, analytics.user_retention, analytics.page_conversion):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan, job.__name__
+
+
+def test_early_actions_are_limited_before_the_exchange(spark, small_dir):
+    from clickscope.operators.models import session_early_features
+    from clickscope.plans import common
+
+    df = session_early_features(common.all_actions(spark, small_dir), 5)
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+def test_page_moves_share_one_shuffle_of_the_runs(spark, small_dir):
+    from clickscope.operators import pages
+    from clickscope.plans import common
+
+    df = pages.page_transition_counts(common.all_actions(spark, small_dir))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
