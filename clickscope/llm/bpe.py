@@ -9,6 +9,7 @@ encoding the text in one go.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,38 +23,61 @@ _SPACE = re.compile("[ \n\t\r]")
 _ENCODED = "token_ids binary, decoded string"
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """A word and the marks after it, where encoding both apart changes nothing.
+
+    Marks after a letter or digit are always tokens of their own.  Capitals are lowered
+    only in ASCII words, where that cannot change how characters compose, and never in
+    what may become a special token.
+    """
+    stem = word.rstrip(".,;:!?")
+    if not stem or not stem[-1].isalnum():
+        stem = word
+    return (stem.lower() if stem.isascii() and "<|" not in stem else stem), word[len(stem) :]
+
+
 class WordCodec:
     """Encodes and decodes word by word, keeping the words it has met.
 
-    For tokenizers that drop white space and never join tokens over it: a text's
-    encoding is then that of its words in a row.  Ids are little-endian unsigned
+    For tokenizers that lower case, drop white space and never join tokens over it, and
+    that decode to tokens with spaces between: a text's encoding is then that of its
+    words in a row.  Ids are little-endian unsigned
     32-bit integers.
     """
 
-    def __init__(self, definition: str, max_words: int = 300_000):
+    def __init__(self, definition: str, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_words = max_words
-        self.words: dict[str, tuple[bytes, str]] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > self.max_words:
-            self.words.clear()
-        for start in range(0, len(words), 10_000):
-            block = words[start : start + 10_000]
+        self.words: dict[str, tuple[bytes, str]] = {"": (b"", "")}
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode unknown words, sharing the work between words that differ in case or final marks."""
+        parts = {word: _parts(word) for word in words}
+        missing = list({part for pair in parts.values() for part in pair if part}.difference(self.words))
+        for start in range(0, len(missing), 10_000):
+            block = missing[start : start + 10_000]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
             texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            self.words.update((w, (np.array(i, "<u4").tobytes(), t)) for w, i, t in zip(block, ids, texts))
+            self.words.update((w, (array("I", i).tobytes(), t)) for w, i, t in zip(block, ids, texts))
+        for word, (stem, marks) in parts.items():
+            if word != stem:
+                (ids, text), end = self.words[stem], self.words[marks] if marks else (b"", "")
+                self.words[word] = (ids + end[0], f"{text} {end[1]}" if marks else text)
 
     def encode_decode(self, text: str) -> tuple[bytes, str]:
-        words = [w for w in text.translate({9: " ", 10: " ", 13: " "}).split(" ") if w]
-        if unknown := set(words).difference(self.words):
-            self._learn(list(unknown))
-            if not self.words.keys() >= unknown.union(words):  # the memory was cleared meanwhile
-                self._learn(list(set(words).difference(self.words)))
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         known = self.words
-        found = [known[w] for w in words]
+        try:
+            found = [known[w] for w in words]
+        except KeyError:
+            distinct = set(words)
+            if len(known) > self.max_words:
+                known.clear()
+                known[""] = (b"", "")
+            self._learn(distinct.difference(known))
+            found = [known[w] for w in words]
         return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
 
     def encode(self, text: str) -> bytes:
