@@ -199,7 +199,7 @@ def grow_tree(words: pa.Table, grams: pa.Table, n_tokens: int, min_gain: float =
     return SuffixTree(states[by_state], join(rest, float)[by_state], grams_of[by_gram], join(follow, float)[by_gram])
 
 
-def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6, slab_bytes: int = 8 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6, slab_bytes: int = 16 << 20) -> DataFrame:
     """Log10 probability of every text under a suffix tree learned from the rows not held out.
 
     Tokens are words between ASCII white space, A-Z lower-cased, and one end per text.
@@ -229,18 +229,17 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6,
     new_word = (totals.once + 0.5) / (n_tokens + 1) if n_tokens else 1.0
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        slab = left.to_pylist()[0]
-        lengths = np.array(slab["lengths"])
-        tokens = np.frombuffer(pa.decompress(slab["tokens"], int(lengths.sum()) * 4, codec="zstd"), np.int32)
-        at = right["at"].to_numpy()
-        counts, keys = np.zeros(len(at)), np.zeros(len(at), np.uint64)
-        counts[at], keys[at] = right["n"].to_numpy(), right["word"].to_numpy().view(np.uint64)
+        whole = lambda name: left[name].combine_chunks().flatten()
+        lengths = whole("lengths").to_numpy()
+        tokens = np.frombuffer(pa.decompress(left["tokens"][0].as_buffer(), int(lengths.sum()) * 4, codec="zstd"), np.int32)
+        keys, counts = whole("words").to_numpy().view(np.uint64), whole("counts").to_numpy().astype(float)
+        counts[right["at"].to_numpy()] = right["n"].to_numpy()
         root = np.where(counts > 0, (1 - new_word) * counts / max(n_tokens, 1), new_word)
         chance = shared.value.chances(keys[tokens], _places(lengths), root[tokens])
         per_text = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
         return pa.table({
-            "doc_id": pa.array(slab["doc_ids"], pa.int64()),
-            "held_out": pa.array(slab["held_out"], pa.bool_()),
+            "doc_id": whole("doc_ids"),
+            "held_out": whole("held_out"),
             "n_tokens": pa.array(lengths, pa.int64()),
             "n_known": pa.array(per_text((counts > 0)[tokens].astype(np.int64)), pa.int64()),
             "train_tokens": pa.array([n_tokens] * len(lengths), pa.int64()),
@@ -248,6 +247,8 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6,
             "score": pa.array(per_text(np.log10(chance))),
         })
 
-    known = occurrences.select(F.col("slab").alias("of_slab"), "at", "word").join(words, "word")
-    texts = slabs.select("slab", "doc_ids", "held_out", "lengths", "tokens")
+    # Most words are rare and found in one slab only, which then knows their counts already.
+    own = occurrences.select(F.col("slab").alias("of_slab"), "at", "word", F.col("n").alias("own_n"))
+    known = own.join(words, "word").where("n != own_n").select("of_slab", "at", "n")
+    texts = slabs.drop("grams")
     return texts.groupBy("slab").cogroup(known.groupBy("of_slab")).applyInArrow(score, _SCORES_SQL)
