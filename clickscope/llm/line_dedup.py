@@ -20,6 +20,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from clickscope.storage import cut_lineage
 
@@ -82,7 +83,7 @@ def _stream_runs(min_docs: int):
     return batched
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _keep_bitmap(dropped: pd.Series) -> pd.Series:
     def bitmap(lines):
         keep = np.ones(max(lines) // 8 * 8 + 8, bool)
@@ -120,7 +121,7 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def keep_lines(text: pd.Series, keep_bitmap: pd.Series) -> pd.Series:
     """The lines that the bitmap keeps, joined by a line feed; a null bitmap keeps the text."""
 
