@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ def session_random_extract(cohort: DataFrame, taskid: str, pct: float = 10.0, se
     """
     if not 0 <= pct <= 100:
         raise ValueError("pct must be between 0 and 100")
+    share = Fraction(str(pct)) / 100  # exact, unlike a binary floating-point product
     sessions = (
         distinct_cohort_sessions(cohort)
         .select(
@@ -48,7 +51,7 @@ def session_random_extract(cohort: DataFrame, taskid: str, pct: float = 10.0, se
     cuts = (
         per_bucket.withColumn("n", F.sum("cnt").over(hour_w))
         .withColumn("before", F.coalesce(F.sum("cnt").over(cum_w), F.lit(0)))
-        .withColumn("k", F.ceil(F.col("n") * F.lit(float(pct)) / F.lit(100.0)).cast("bigint"))
+        .withColumn("k", F.expr(f"(n * {share.numerator} + {share.denominator - 1}) div {share.denominator}"))
         .withColumn("take", F.least(F.col("cnt"), F.greatest(F.col("k") - F.col("before"), F.lit(0))))
         .where(F.col("take") > 0)
         .select("hour", "b", "cnt", "take")

@@ -24,7 +24,6 @@ from clickscope.storage import cut_lineage
 FEEDBACK_WEIGHTS = {"click": 1.0, "order": 3.0, "pay": 5.0}
 # Number of first actions of a session that the propensity model may see.
 EARLY_ACTIONS = 5
-_INT_MAX = 2_147_483_647
 
 
 def user_behavior_features(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -148,20 +147,34 @@ def category_feedback(actions: DataFrame) -> DataFrame:
     return click.unionByName(order).unionByName(pay).groupBy("user_id", "category_id").agg(F.sum("w").alias("strength"))
 
 
+def _numbered(df: DataFrame, column: str, number: str) -> DataFrame:
+    """Distinct values of ``column`` with consecutive integers from 0, counted within hash groups."""
+    values = df.select(column).distinct().withColumn("part", F.pmod(F.xxhash64(column), F.lit(1024)))
+    sizes = values.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # at most 1024 rows
+    starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(column))
+    return values.withColumn("nth", within).join(starts, "part").select(column, (F.col("start") + F.col("nth") - 1).cast("int").alias(number))
+
+
 def category_recommendations(actions: DataFrame, k: int = 10, rank: int = 10, seed: int = 3) -> DataFrame:
-    """Top ``k`` categories per user from implicit-feedback ALS, with their scores."""
-    feedback = cut_lineage(category_feedback(actions)).where(
-        F.col("user_id").between(0, _INT_MAX) & F.col("category_id").between(0, _INT_MAX)
-    ).select(F.col("user_id").cast("int").alias("user"), F.col("category_id").cast("int").alias("item"), "strength")
+    """Top ``k`` categories per user from implicit-feedback ALS, with their scores.
+
+    ALS takes 32-bit ids, so users and categories are numbered first and mapped back.
+    """
+    raw = cut_lineage(category_feedback(actions))
+    users, items = (cut_lineage(_numbered(raw, c, n)) for c, n in (("user_id", "user"), ("category_id", "item")))
+    feedback = raw.join(users, "user_id").join(items, "category_id").select("user", "item", "strength")
     als = ALS(
         userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=int(rank),
         maxIter=10, regParam=0.1, alpha=1.0, seed=int(seed), coldStartStrategy="drop", checkpointInterval=5,
     )
     model = als.fit(feedback)
     recs = model.recommendForAllUsers(int(k))
-    return recs.select(F.col("user").cast("bigint").alias("user_id"), F.posexplode("recommendations").alias("pos", "rec")).select(
+    ranked = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).withColumn("item", F.col("rec.item"))
+    return ranked.join(users, "user").join(items, "item").select(
         "user_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").cast("bigint").alias("category_id"),
+        "category_id",
         F.col("rec.rating").cast("double").alias("score"),
     )

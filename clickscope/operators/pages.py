@@ -79,7 +79,7 @@ def page_transition_counts(actions: DataFrame) -> DataFrame:
 
 
 def _flow_pairs(spark: SparkSession, flow: tuple[int, ...]) -> DataFrame:
-    rows = [(f"{a}_{b}", int(a), int(b)) for a, b in zip(flow, flow[1:])]
+    rows = [(f"{a}_{b}", int(a), int(b)) for a, b in dict.fromkeys(zip(flow, flow[1:]))]
     return spark.createDataFrame(rows, "page_flow string, from_page bigint, to_page bigint")
 
 
@@ -168,13 +168,13 @@ def page_transition_rank(
     ranks twice (for the inflow and for the change), so every round is cut into
     a written table; that keeps plans flat and lets a lost executor resume from
     the last round.
-    Iterates until the L1 change is below ``tol`` or ``max_iter`` rounds.
+    Iterates until the L1 change is below ``tol``; raises if ``max_iter`` rounds do not get there.
     """
     nodes = cut_lineage(actions.select("page_id").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("page_id", F.lit(0.0).alias("rank"))
-    edges = page_transition_counts(actions)
+    edges = cut_lineage(page_transition_counts(actions))
     out_w = edges.groupBy("from_page").agg(F.sum("moves").alias("w_out"))
     links = cut_lineage(
         edges.join(out_w, "from_page").select(
@@ -214,4 +214,6 @@ def page_transition_rank(
         dangling = stats["dangling"]
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle to {tol} within {max_iter} rounds")
     return ranks.select("page_id", "rank")

@@ -15,8 +15,11 @@ def product_status(products: DataFrame) -> DataFrame:
     ``product_status`` is a JSON integer; malformed JSON, unquoted keys, quoted
     numbers, a missing key, NULL and empty text all give NULL.
     """
-    parsed = F.from_json(F.col("extend_info"), "product_status INT", {"mode": "PERMISSIVE"})
-    return products.select("product_id", "product_name", parsed.getField("product_status").alias("product_status"))
+    # As the only element of an array, text after the object makes the whole value malformed.
+    element = F.concat(F.lit("["), F.col("extend_info"), F.lit("]"))
+    parsed = F.from_json(element, "array<struct<product_status: int>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    status = F.when(F.size(parsed) == 1, F.get(parsed, 0).getField("product_status"))
+    return products.select("product_id", "product_name", status.alias("product_status"))
 
 
 # Keys of a packed session record.

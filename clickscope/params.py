@@ -38,7 +38,9 @@ def _text_list(value: Any) -> tuple[str, ...]:
     if value is None:
         return ()
     items = value.split(",") if isinstance(value, str) else list(value)
-    return tuple(str(item) for item in items if item is not None and str(item) != "")
+    items = [str(item) for item in items if item is not None]
+    # A value of separators only is still a predicate: it asks for empty text, not for everything.
+    return tuple(item for item in items if item != "") or tuple(items[:1] if value != "" else ())
 
 
 def _int_list(value: Any) -> tuple[int, ...]:
@@ -48,6 +50,8 @@ def _int_list(value: Any) -> tuple[int, ...]:
         if text == "":
             continue
         out.append(int(text))
+    if not out and value is not None and value != "" and _text_list(value):
+        raise ValueError(f"no id in {value!r}")
     return tuple(out)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.operators import activity, approx, pages, quality, products
 from clickscope.operators import cohort as cohort_ops
@@ -17,6 +18,7 @@ from clickscope.operators import sessions as sess
 from clickscope.params import check_day
 from clickscope.plans import common
 from clickscope.sources.tables import read_table, scan_actions
+from clickscope.storage import run_dir
 
 START = "2019-09-01"
 END = "2019-09-30"
@@ -34,24 +36,34 @@ def scan_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.users(spark, data_dir)
 
 
-def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed actions; rows that cannot be typed go to a quarantine table first."""
+    quarantine_actions(spark, data_dir, out_dir)
     return common.all_actions(spark, data_dir)
 
 
-def quarantine_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return norm.quarantine_actions(common.raw_actions(spark, data_dir))
+def quarantine_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the untypable rows to the quarantine table of ``out_dir`` (default: of this run) and read it."""
+    path = f"{out_dir or run_dir(spark, 'quarantine')}/quarantine_actions"
+    norm.quarantine_actions(common.raw_actions(spark, data_dir)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def actions_for_relative_day(
-    spark: SparkSession, data_dir: str, as_of: str | _dt.date | None = "2019-09-15", days_back: int = 1
+    spark: SparkSession, data_dir: str, as_of: str | _dt.date | None = None, days_back: int = 0
 ) -> DataFrame:
-    """Actions filed ``days_back`` days before ``as_of``; the raw scan is pruned to that day."""
+    """Actions filed ``days_back`` days before ``as_of`` (default: today); the raw scan is pruned to that day."""
     if as_of is None:
-        return norm.actions_for_relative_day(common.all_actions(spark, data_dir), None, days_back)
+        as_of = spark.range(1).select(F.current_date()).first()[0]
     day = (_dt.date.fromisoformat(check_day(as_of, "as_of")) - _dt.timedelta(days=int(days_back))).isoformat()
     return norm.actions_for_relative_day(common.actions_in_range(spark, data_dir, day, day), as_of, days_back)
 
 
+def actions_of_replayed_day(spark: SparkSession, data_dir: str, as_of: str = "2019-09-15") -> DataFrame:
+    """What the daily run of ``as_of`` selected: the actions of the day before."""
+    return actions_for_relative_day(spark, data_dir, as_of, days_back=1)
+
+
 def actions_in_time_range(
     spark: SparkSession, data_dir: str, lo: str = "2019-09-10 08:00:00", hi: str = "2019-09-12 20:00:00"
 ) -> DataFrame:

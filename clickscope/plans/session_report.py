@@ -17,13 +17,12 @@ from clickscope.operators import explore
 from clickscope.operators import normalize as norm
 from clickscope.operators import report
 from clickscope.operators import sessions as sess
-from clickscope.params import TaskParams, default_params, days_between
+from clickscope.params import TaskParams, default_params
 from clickscope.plans import common
 from clickscope.sources.tables import scan_actions
 from clickscope.storage import cut_lineage, job_dir
 
 # Largest number of (range, day) rows of a multi-task run that is broadcast.
-_MAX_BROADCAST_CALENDAR_ROWS = 100_000
 
 
 def _params(params: TaskParams | dict | None) -> TaskParams:
@@ -146,10 +145,9 @@ def session_reports_for_tasks(
         raise ValueError("at least one task is required")
     ranges = sorted({(t.start_date, t.end_date) for t in tasks})
     range_id = {r: i for i, r in enumerate(ranges)}
-    calendar_rows = [(i, day) for i, (s, e) in enumerate(ranges) for day in days_between(s, e)]
-    calendar = spark.createDataFrame(calendar_rows, "range_id int, date string")
-    if len(calendar_rows) <= _MAX_BROADCAST_CALENDAR_ROWS:
-        calendar = F.broadcast(calendar)
+    bounds = spark.createDataFrame([(i, s, e) for i, (s, e) in enumerate(ranges)], "range_id int, first string, last string")
+    days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
+    calendar = bounds.select("range_id", F.explode(days).alias("date"))
     lo = min(s for s, _ in ranges)
     hi = max(e for _, e in ranges)
     raw = scan_actions(common.raw_actions(spark, data_dir), lo, hi)
@@ -175,7 +173,7 @@ def session_reports_for_tasks(
         "taskid string, range_id int, t_start_age int, t_end_age int, t_professionals array<string>, "
         "t_cities array<string>, t_sex string, t_keywords array<string>, t_category_ids array<bigint>",
     )
-    paired = enriched.join(F.broadcast(task_df), "range_id")
+    paired = enriched.join(task_df, "range_id")
     keep = (
         (F.col("t_start_age").isNull() | F.col("age").between(F.col("t_start_age"), F.col("t_end_age")))
         & ((F.size("t_professionals") == 0) | F.array_contains("t_professionals", F.col("professional")))
@@ -185,7 +183,7 @@ def session_reports_for_tasks(
         & ((F.size("t_category_ids") == 0) | F.coalesce(F.arrays_overlap("t_category_ids", "click_category_ids"), F.lit(False)))
     )
     counts = paired.where(F.coalesce(keep, F.lit(False))).groupBy("taskid").agg(*report.bucket_counts())
-    all_tasks = F.broadcast(task_df.select("taskid"))
+    all_tasks = task_df.select("taskid")
     filled = report.empty_counts_filled(all_tasks.join(counts, "taskid", "left"))
     rows = cut_lineage(report.report_from_counts(filled, ["taskid"]))
     rows.write.mode("append").parquet(f"{_out(spark, out_dir, 'session_report')}/session_aggr_stat")

@@ -54,7 +54,11 @@ def publish_ad_clicks(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the valid clicks as five-field messages and read the messages back."""
     out = _dir(spark, out_dir, "publish_ad_clicks", data_dir, sink)
     clicks = ads.valid_clicks(_log(spark, data_dir))
-    run_to_end(ads.publish(clicks, sink, out, available_now=True))
+    query = ads.publish(clicks, sink, out)  # at its fixed interval, until all that is there is out
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return spark.read.schema("value string").format(sink).load(f"{out}/messages").select("value")
 
 
@@ -100,6 +104,14 @@ def ad_click_minute_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def ad_click_province_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None, slide_minutes: int = 10) -> DataFrame:
+    """Distinct clicks per province in one-hour windows, one starting every ``slide_minutes``."""
+    out = _dir(spark, out_dir, "ad_click_province_trend", data_dir, slide_minutes)
+    run_to_end(ads.start_province_trend(_log(spark, data_dir), out, slide_minutes))
+    schema = "window_start timestamp, window_end timestamp, province int, clicks bigint"
+    return read_upsert_log(spark, f"{out}/province_trend", ["window_start", "province"], _schema(spark, schema))
+
+
 def approx_ad_distinct_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _dir(spark, out_dir, "approx_ad_distinct_users", data_dir)
     run_to_end(ads.start_distinct_users_per_ad(_log(spark, data_dir), out))

@@ -41,8 +41,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     One pass computes and writes the rows (a reliable RDD checkpoint would
     compute them twice); the copy survives the loss of any executor, and later
-    plans start from it instead of re-running the lineage.
+    plans start from it instead of re-running the lineage.  The copy goes when the
+    application ends.
     """
     path = run_dir(df.sparkSession, "cut")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)

@@ -161,8 +161,10 @@ def _merge_session(key, batches, state):
     if old is not None:
         rows.append((key[0], -1) + old)
     rows.append((key[0], 1, user, last_s - first_s, steps, new_keywords, new_categories))
-    yield pd.DataFrame(rows, columns=["session_id", "sign", "user_id", "visit_length", "step_length",
+    out = pd.DataFrame(rows, columns=["session_id", "sign", "user_id", "visit_length", "step_length",
                                       "search_keywords", "click_category_ids"])
+    # Beside a missing id, a plain column would turn ids into floats and change large ones.
+    yield out.assign(user_id=pd.array([row[2] for row in rows], dtype="Int64"))
 
 
 def session_changes(actions: DataFrame) -> DataFrame:
@@ -228,8 +230,10 @@ def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     earlier = log.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
     last = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:

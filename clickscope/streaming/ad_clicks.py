@@ -136,6 +136,16 @@ def start_minute_counts(log: DataFrame, out_dir: str, available_now: bool = True
     return _running(counts, out_dir, "minute_counts", available_now)
 
 
+def start_province_trend(log: DataFrame, out_dir: str, slide_minutes: int = 10, available_now: bool = True):
+    """Distinct clicks per (sliding one-hour window of ts, province), upserted as they change."""
+    if slide_minutes < 1 or 60 % slide_minutes:
+        raise ValueError("slide_minutes must divide 60")
+    window = F.window("ts", "60 minutes", f"{int(slide_minutes)} minutes").alias("w")
+    counts = _unique_clicks(log).groupBy(window, "province").agg(F.count(F.lit(1)).alias("clicks"))
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "clicks")
+    return _running(counts, out_dir, "province_trend", available_now)
+
+
 def start_distinct_users_per_ad(log: DataFrame, out_dir: str, rsd: float = 0.01, available_now: bool = True):
     """HyperLogLog++ estimate of distinct users per ad; redeliveries never inflate it."""
     est = valid_clicks(log).groupBy("ad_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
@@ -164,6 +174,7 @@ __all__ = [
     "start_daily_counts",
     "start_frequent_users",
     "start_minute_counts",
+    "start_province_trend",
     "start_distinct_users_per_ad",
     "top_ads_by_province",
     "run_to_end",

@@ -20,13 +20,13 @@ def file_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` found in ``source_dir`` under its declared schema.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up as they
-    appear; the schema is never inferred.
+    Files or folders of files named ``<table>.parquet`` or ``<table>-*.parquet`` are
+    picked up as they appear; the schema is never inferred.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
