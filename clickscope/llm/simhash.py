@@ -96,12 +96,12 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, bucket_limit: int = 10
     soon fit and no pair within the radius is lost.
     """
     masks = covering_masks(radius)
-    todo = prints.select("fingerprint", F.lit(-1).cast("long").alias("mask"))
+    todo = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     links = None
     while True:
         table = F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
         keyed = todo.select("fingerprint", "mask", table.alias("next")).select(
-            "fingerprint", F.col("mask").bitwiseAND(F.col("next")).alias("mask")
+            "fingerprint", F.col("mask").bitwiseOR(F.col("next")).alias("mask")
         ).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         members = cut_lineage(keyed.join(sizes, ["mask", "key"]))

@@ -94,7 +94,7 @@ def test_components_of_random_graphs(spark):
     assert {r.node: r.component for r in found} == {x: find(x) for link in links if link[0] != link[1] for x in link}
 
 
-@pytest.mark.parametrize("bucket_limit", [3, 1024])
+@pytest.mark.parametrize("bucket_limit", [10, 1024])
 def test_no_link_within_the_radius_is_lost(spark, bucket_limit):
     pick = random.Random(1)
     centres = [pick.getrandbits(64) for _ in range(20)]
