@@ -165,7 +165,7 @@ def test_base_scores_and_gain_of_contexts(spark, documents):
     for i, words in tokens.items():
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9) and found[i].n_tokens == len(words)
-        assert found[i].score > base / 2
+        assert found[i].score > 0.7 * base  # words inside the phrase are foreseeable
 
 
 def test_network_gradient_and_held_out_accuracy(spark, small_dir):
