@@ -85,8 +85,8 @@ def test_a_separator_alone_does_not_switch_a_filter_off():
     assert TaskParams.from_mapping({**dates, "cities": ""}).cities == ()
 
 
-def test_quarantine_is_written_and_report_rows_have_their_own_ids(spark, small_dir, tmp_path):
-    analytics.normalize_actions(spark, small_dir, str(tmp_path))
+def test_quarantine_is_written_and_report_rows_have_their_own_ids(spark, data_root, small_dir, tmp_path):
+    analytics.normalize_actions(spark, f"{data_root}/sf0.01", str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/quarantine_actions").count() > 0
     url = "jdbc:derby:memory:own_ids;create=true"
     connectors.append_report_jdbc(spark, small_dir, url=url)
