@@ -67,7 +67,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = docs.join(line_dedup.shared_line_bitmaps(docs), "doc_id", "left")
+    rows = line_dedup.with_bitmaps(docs)
     return rows.select(
         "doc_id",
         (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),

@@ -106,9 +106,10 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ordered = line_digests(docs, min_chars).repartitionByRange("digest", "doc_id").sortWithinPartitions("digest", "doc_id", "line")
     runs = cut_lineage(ordered.mapInArrow(_stream_runs(min_docs), _RUNS_SQL))
     borders = runs.where("border").groupBy("digest").agg(F.sum("n_docs").alias("total"), F.min("part").alias("first_part"))
+    # At most two digests of each partition, its first and its last, so the borders can be broadcast.
     settled = (
         runs.where("border and doc_id is not null")
-        .join(borders.where(F.col("total") >= min_docs), "digest")
+        .join(F.broadcast(borders.where(F.col("total") >= min_docs)), "digest")
         .withColumn("first", F.col("first") & (F.col("part") == F.col("first_part")))
     )
     columns = ["doc_id", "lines", "first"]
@@ -121,6 +122,14 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     )
 
 
+def with_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+    """``docs`` with ``n_dropped`` and ``keep_bitmap``, both null where no line is shared.
+
+    Bitmaps grow with the corpus, so they are merged by id at every size, not broadcast.
+    """
+    return docs.join(shared_line_bitmaps(docs, min_docs, min_chars).hint("merge"), "doc_id", "left")
+
+
 @F.pandas_udf(StringType())
 def keep_lines(text: pd.Series, keep_bitmap: pd.Series) -> pd.Series:
     """The lines that the bitmap keeps, joined by a line feed; a null bitmap keeps the text."""

@@ -27,7 +27,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share; a document left without text stays, empty."""
-    rows = docs.join(line_dedup.shared_line_bitmaps(docs), "doc_id", "left")
+    rows = line_dedup.with_bitmaps(docs)
     rows = rows.withColumn("text", line_dedup.keep_lines("text", "keep_bitmap"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
