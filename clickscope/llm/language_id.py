@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.llm.sampling import bounded_sample
+
 WINDOW = 64  # bytes that the network reads in one go
 BLOCK = 2048  # windows labelled together, few enough for the processor's cache
 UNDETERMINED = "und"
@@ -172,8 +174,7 @@ def train_tagger(labelled: DataFrame, docs_per_language: int = 1500, steps: int
         F.xxhash64("doc_id").alias("draw"),
         F.array(*[F.substring("text", place(seed).cast("int"), F.lit(WINDOW)) for seed in (1, 2)]).alias("samples"),
     )
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "samples"))
-    rows = samples.withColumn("nth", drawn).where(F.col("nth") <= docs_per_language).orderBy("lang", "nth").collect()
+    rows = bounded_sample(samples, "lang", docs_per_language, "samples").orderBy("lang", "nth").collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.llm.sampling import bounded_sample
+
 BUCKETS = 1 << 20
 WIDTHS = (1, 2, 3)
 _BEGINNINGS = (4, 5, 6, 7)
@@ -212,9 +214,7 @@ def learn_toxicity(labelled: DataFrame, docs_per_class: int = 3000) -> TextClass
     rows = labelled.where("toxic in (0, 1)").select(
         F.col("text").cast("string"), F.col("lang").cast("string"), F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("draw")
     )
-    drawn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "text"))
-    sample = rows.withColumn("nth", drawn).where(F.col("nth") <= docs_per_class).drop("nth")
-    found = sample.toArrow().sort_by([("draw", "ascending")])
+    found = bounded_sample(rows, "toxic", docs_per_class, "text").drop("nth").toArrow().sort_by([("draw", "ascending")])
     if not found.num_rows:
         return None
     return train_classifier(found["text"].to_pylist(), found["toxic"].to_numpy().astype(np.int64), found["lang"].to_pylist())
