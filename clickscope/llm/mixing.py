@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.storage import cut_lineage
+
 
 def hash_uniform(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) fixed by the seed and the columns."""
@@ -59,7 +61,8 @@ def mix_sources(
     Returns the columns of ``docs``.  A null source is a source of its own and, with
     ``weights`` given, gets none.  Rows equal in id, text and source get equal counts.
     """
-    rates = source_rates(docs, weights, size_factor).select(F.col("source").alias("of"), "steps")
+    # Written first, so that Spark knows its size: texts only move by source if the rates are too many to broadcast.
+    rates = cut_lineage(source_rates(docs, weights, size_factor).select(F.col("source").alias("of"), "steps"))
     rows = docs.select(F.struct("*").alias("row"))  # keeps the caller's columns apart from our own
     key = [F.col("row.doc_id"), F.col("row.source")]
     u = hash_uniform(seed, *key)
