@@ -136,7 +136,8 @@ def user_retention(actions: DataFrame, days: int = 7) -> DataFrame:
     Works on distinct (user, day) pairs; every first day has a row for each
     offset 0..days, 0 when nobody returned.
     """
-    active = actions.where(F.col("user_id").isNotNull()).select("user_id", F.to_date("action_ts").alias("day")).distinct()
+    days_active = actions.where(F.col("user_id").isNotNull()).select("user_id", F.to_date("action_ts").alias("day")).distinct()
+    active = cut_lineage(days_active)  # read three times below
     first = active.groupBy("user_id").agg(F.min("day").alias("first_day"))
     returns = (
         active.join(first, "user_id")

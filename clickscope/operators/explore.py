@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.times import time_key
+from clickscope.storage import cut_lineage
 
 # Sessions are ordered for sampling by a 64-bit seeded hash; its top bits bucket
 # the order so that the cut within each start hour is found without sorting
@@ -33,7 +34,7 @@ def session_random_extract(cohort: DataFrame, taskid: str, pct: float = 10.0, se
     if not 0 <= pct <= 100:
         raise ValueError("pct must be between 0 and 100")
     share = Fraction(str(pct)) / 100  # exact, unlike a binary floating-point product
-    sessions = (
+    sessions = cut_lineage(  # read for the counts and for the choice
         distinct_cohort_sessions(cohort)
         .select(
             "session_id",

@@ -6,13 +6,12 @@ the same time and page are interchangeable, so the page sequence is well defined
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.storage import cut_lineage
 
 
-
 def page_runs(actions: DataFrame) -> DataFrame:
     """Rows collapsed to ``(session_id, action_ts, page_id, c)``.
 
@@ -29,7 +28,12 @@ _EDGE = "struct<edge:int,session_id:string,hour:timestamp_ntz,from_page:bigint,t
 
 
 def page_transition_counts(actions: DataFrame) -> DataFrame:
-    """How often each direct page-to-page move occurs within sessions (self-moves included).
+    """How often each direct page-to-page move occurs within sessions (self-moves included)."""
+    return _moves_and_views(actions, with_views=False).select("from_page", "to_page", "moves")
+
+
+def _moves_and_views(actions: DataFrame, with_views: bool) -> DataFrame:
+    """(from_page, to_page, is_view, moves): moves and, if asked, how often each page was viewed.
 
     Over the collapsed runs ordered by (time, page), a session's moves are the
     c - 1 repeats inside each run plus one move from each run to the next.  So
@@ -53,9 +57,11 @@ def page_transition_counts(actions: DataFrame) -> DataFrame:
     def edge(cond, *fields):
         return F.when(cond, F.array(F.struct(*fields).cast(_EDGE))).otherwise(F.array().cast(f"array<{_EDGE}>"))
 
+    views = [edge(page.isNotNull(), F.lit(3), none, none, page, none, F.col("c"))] if with_views else []
     edges = linked.select(
         F.inline(
             F.concat(
+                *views,
                 edge(F.col("c") > 1, F.lit(0), none, none, page, page, F.col("c") - 1),
                 edge(F.col("next_page").isNotNull(), F.lit(0), none, none, page, F.col("next_page"), F.lit(1)),
                 edge(F.col("is_first"), F.lit(1), sess, hour, none, page, none),
@@ -63,17 +69,18 @@ def page_transition_counts(actions: DataFrame) -> DataFrame:
             )
         )
     )
-    within_hours = edges.where(F.col("edge") == 0).select("from_page", "to_page", "moves")
+    is_view = (F.col("edge") == 3).alias("is_view")
+    within_hours = edges.where(F.col("edge").isin(0, 3)).select("from_page", "to_page", is_view, "moves")
     over_hours = Window.partitionBy("session_id").orderBy("hour", "edge")
     across_hours = (
-        edges.where(F.col("edge") > 0)
+        edges.where(F.col("edge").isin(1, 2))
         .withColumn("prev_last", F.lag("from_page").over(over_hours))
         .where((F.col("edge") == 1) & F.col("prev_last").isNotNull() & F.col("to_page").isNotNull())
-        .select(F.col("prev_last").alias("from_page"), "to_page", F.lit(1).cast("bigint").alias("moves"))
+        .select(F.col("prev_last").alias("from_page"), "to_page", F.lit(False).alias("is_view"), F.lit(1).cast("bigint").alias("moves"))
     )
     return (
         within_hours.unionByName(across_hours)
-        .groupBy("from_page", "to_page")
+        .groupBy("from_page", "to_page", "is_view")
         .agg(F.sum("moves").cast("bigint").alias("moves"))
     )
 
@@ -86,19 +93,16 @@ def _flow_pairs(spark: SparkSession, flow: tuple[int, ...]) -> DataFrame:
 def page_conversion(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
     """For each adjacent pair a, b of ``flow``: moves a to b, views of a, and their ratio.
 
-    The flow is a parameter of a few pages, so its pairs are broadcast.
+    The flow is a parameter of a few pages, so its pairs are broadcast.  Moves and views
+    come from one pass over the actions.
     """
     if len(flow) < 2:
         raise ValueError("a page flow needs at least two pages")
     spark = actions.sparkSession
     pairs = _flow_pairs(spark, flow)
-    pages = list({int(p) for p in flow})
-    moves = page_transition_counts(actions).join(
-        F.broadcast(pairs.select("from_page", "to_page")), ["from_page", "to_page"], "left_semi"
-    )
-    views = actions.where(F.col("page_id").isin(pages)).groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).alias("views")
-    )
+    counted = cut_lineage(_moves_and_views(actions, with_views=True))
+    moves = counted.where("not is_view").select("from_page", "to_page", "moves")
+    views = counted.where("is_view").select("from_page", F.col("moves").alias("views"))
     out = F.broadcast(pairs).join(moves, ["from_page", "to_page"], "left").join(views, "from_page", "left")
     moves_c = F.coalesce("moves", F.lit(0)).cast("bigint")
     views_c = F.coalesce("views", F.lit(0)).cast("bigint")
@@ -113,7 +117,41 @@ def page_conversion(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
 
 
 def page_flow_funnel(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
-    """Sessions whose page sequence contains the first k flow pages in order, per k.
+    """Sessions whose page sequence contains the first k flow pages in order, per k."""
+    counts = _reached_steps(actions, flow).groupBy("step").agg(F.count(F.lit(1)).alias("sessions"))
+    steps = actions.sparkSession.range(1).select(_flow_steps(flow))
+    return _with_zeros(steps, counts, ["step"])
+
+
+def page_flow_funnel_by_day(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
+    """``page_flow_funnel`` of the sessions starting on each day.
+
+    A session counts wholly on the day of its earliest action, even past midnight.
+    """
+    starts = cut_lineage(actions.groupBy("session_id").agg(F.to_date(F.min("action_ts")).alias("day")))
+    reached = _reached_steps(actions, flow).withColumnRenamed("session_id", "r_session")
+    counts = (
+        reached.join(starts, F.col("r_session").eqNullSafe(F.col("session_id")))
+        .groupBy("day", "step")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    steps = starts.select("day").distinct().select("day", _flow_steps(flow))
+    return _with_zeros(steps, counts, ["day", "step"])
+
+
+def _flow_steps(flow: tuple[int, ...]) -> Column:
+    """Generates (step, page_id) of every step, from 1."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(k).alias("step"), F.lit(int(page)).cast("bigint").alias("page_id")) for k, page in enumerate(flow, start=1)
+    ]))
+
+
+def _with_zeros(steps: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    return steps.join(counts, keys, "left").select(*keys, "page_id", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
+
+
+def _reached_steps(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
+    """(session_id, step) for every session and each step of the flow that it reaches.
 
     A greedy subsequence match is optimal, so step k is, per session that
     reached step k-1, the first occurrence of the k-th flow page after the one
@@ -126,8 +164,7 @@ def page_flow_funnel(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
         raise ValueError("a page flow needs at least one page")
     pages = sorted({int(p) for p in flow})
     runs = cut_lineage(page_runs(actions.where(F.col("page_id").isin(pages))))
-    reached = None
-    counts = []
+    reached = steps = None
     for k, page in enumerate(flow, start=1):
         on_page = runs.where(F.col("page_id") == F.lit(int(page)))
         if reached is None:
@@ -149,12 +186,9 @@ def page_flow_funnel(actions: DataFrame, flow: tuple[int, ...]) -> DataFrame:
                 .agg(F.min(F.struct("action_ts", "page_id", "j")).alias("pos"))
             )
         reached = cut_lineage(step)
-        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(
-            F.lit(k).alias("step"), F.lit(int(page)).cast("bigint").alias("page_id"), "sessions"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        here = reached.select("session_id", F.lit(k).alias("step"))
+        steps = here if steps is None else steps.unionByName(here)
+    return steps
 
 
 def page_transition_rank(

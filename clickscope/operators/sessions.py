@@ -41,6 +41,20 @@ def session_summary_by(actions: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def merge_summaries(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Summaries per ``keys`` and session from summaries of the sessions' parts, such as their days."""
+    distinct = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists)))).alias(lists)
+    merged = parts.groupBy(*keys, "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("step_length").alias("step_length"),
+        distinct("search_keywords"),
+        distinct("click_category_ids"),
+    )
+    return merged.withColumn("visit_length", seconds_between(F.col("start_time"), F.col("end_time")))
+
+
 def session_summary(actions: DataFrame) -> DataFrame:
     """One row per session of canonical actions.
 

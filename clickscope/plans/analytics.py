@@ -67,7 +67,10 @@ def actions_of_replayed_day(spark: SparkSession, data_dir: str, as_of: str = "20
 def actions_in_time_range(
     spark: SparkSession, data_dir: str, lo: str = "2019-09-10 08:00:00", hi: str = "2019-09-12 20:00:00"
 ) -> DataFrame:
-    return norm.actions_in_time_range(common.all_actions(spark, data_dir), lo, hi)
+    """Actions between two times.  Time texts sort by their day, so the scan is pruned to the days in question."""
+    after = (_dt.date.fromisoformat(str(hi)[:10]) + _dt.timedelta(days=1)).isoformat()
+    raw = common.raw_actions(spark, data_dir).where((F.col("action_time") >= str(lo)[:10]) & (F.col("action_time") < after))
+    return norm.actions_in_time_range(norm.normalize_actions(raw), lo, hi)
 
 
 def actions_by_time_key(spark: SparkSession, data_dir: str, granularity: str = "hour") -> DataFrame:
@@ -180,6 +183,12 @@ def page_flow_funnel(
     return pages.page_flow_funnel(common.actions_in_range(spark, data_dir, start_date, end_date), tuple(target_page_flow))
 
 
+def page_flow_funnel_by_day(
+    spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END, target_page_flow: tuple[int, ...] = DEFAULT_FLOW
+) -> DataFrame:
+    return pages.page_flow_funnel_by_day(common.actions_in_range(spark, data_dir, start_date, end_date), tuple(target_page_flow))
+
+
 def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_transition_rank(common.all_actions(spark, data_dir))
 

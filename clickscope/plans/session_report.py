@@ -22,8 +22,6 @@ from clickscope.plans import common
 from clickscope.sources.tables import scan_actions
 from clickscope.storage import cut_lineage, job_dir
 
-# Largest number of (range, day) rows of a multi-task run that is broadcast.
-
 
 def _params(params: TaskParams | dict | None) -> TaskParams:
     if params is None:
@@ -131,8 +129,8 @@ def session_reports_for_tasks(
 ) -> DataFrame:
     """One report row per task, all tasks in one pass, appended to ``session_aggr_stat``.
 
-    Tasks sharing a date range share their sessions: actions are joined to the
-    (range, day) calendar, summarised per (range, session), enriched once, then
+    Tasks sharing a date range share their sessions: actions are summarised once per
+    (day, session), these summaries are merged per (range, session), enriched once, then
     paired with the tasks of their range and filtered by each task's own
     predicates, held as columns.  A task's row depends only on its own
     parameters.
@@ -151,8 +149,8 @@ def session_reports_for_tasks(
     lo = min(s for s, _ in ranges)
     hi = max(e for _, e in ranges)
     raw = scan_actions(common.raw_actions(spark, data_dir), lo, hi)
-    actions = _tag_ranges(raw, calendar)
-    sessions = sess.session_summary_by(actions, ["range_id"])
+    daily = sess.session_summary_by(norm.normalize_actions(raw), ["date"])
+    sessions = sess.merge_summaries(daily.join(calendar, "date"), ["range_id"])
     enriched = sessions.join(common.users(spark, data_dir).select("user_id", "age", "professional", "city", "sex"), "user_id")
     task_rows = [
         (
@@ -190,13 +188,6 @@ def session_reports_for_tasks(
     return rows
 
 
-def _tag_ranges(raw: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Canonical actions, one copy per task date range covering their date."""
-    typed = norm.normalize_actions(raw)
-    days = calendar.select("range_id", F.col("date").cast("date").alias("date"))
-    return typed.join(days, "date")
-
-
 def default_tasks() -> list[TaskParams]:
     """A scheduled set of tasks: the shipped task, each week of September, and cohorts."""
     weeks = [("2019-09-01", "2019-09-07"), ("2019-09-08", "2019-09-14"), ("2019-09-15", "2019-09-21"), ("2019-09-22", "2019-09-30")]

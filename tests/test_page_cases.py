@@ -119,3 +119,29 @@ def test_gap_split_across_days(spark, seed, gap):
     parts = session_gap_split(normalize.normalize_actions(raw_actions(spark, rows)), gap)
     got = {(r.session_id, r.part): r.actions for r in parts.collect()}
     assert got == _brute_parts(rows, gap * 60)
+
+
+def test_funnel_by_day_counts_a_session_on_its_first_day(spark):
+    flow = (1, 2, 3)
+    rows = [  # made up: "a" crosses midnight, the session without an id starts on the 4th, "b" never sees page 1
+        dict(session_id="a", action_time="2019-09-03 23:59:00", page_id=1),
+        dict(session_id="a", action_time="2019-09-04 0:01:00", page_id=2),
+        dict(session_id=None, action_time="2019-09-04 09:00:00", page_id=1),
+        dict(session_id="b", action_time="2019-09-05 09:00:00", page_id=2),
+    ]
+    actions = normalize.normalize_actions(raw_actions(spark, rows))
+    got = {(str(r.day), r.step): (r.page_id, r.sessions) for r in pages.page_flow_funnel_by_day(actions, flow).collect()}
+    assert got == {
+        ("2019-09-03", 1): (1, 1), ("2019-09-03", 2): (2, 1), ("2019-09-03", 3): (3, 0),
+        ("2019-09-04", 1): (1, 1), ("2019-09-04", 2): (2, 0), ("2019-09-04", 3): (3, 0),
+        ("2019-09-05", 1): (1, 0), ("2019-09-05", 2): (2, 0), ("2019-09-05", 3): (3, 0),
+    }
+
+
+def test_conversion_counts_every_view(spark):
+    rows = _sessions(5)
+    actions = normalize.normalize_actions(raw_actions(spark, rows))
+    got = {r.page_flow: (r.moves, r.views) for r in pages.page_conversion(actions, (1, 2, 9)).collect()}
+    moves = sum(pair == (1, 2) for seq in _sequences(rows).values() for pair in zip(seq, seq[1:]))
+    views = {page: sum(r["page_id"] == page for r in rows) for page in (1, 2)}
+    assert got == {"1_2": (moves, views[1]), "2_9": (0, views[2])}
