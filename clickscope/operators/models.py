@@ -24,6 +24,7 @@ from clickscope.storage import cut_lineage
 FEEDBACK_WEIGHTS = {"click": 1.0, "order": 3.0, "pay": 5.0}
 # Number of first actions of a session that the propensity model may see.
 EARLY_ACTIONS = 5
+PROFILE_FEATURES = ["age_decades", "age_known", "female", "male"]
 
 
 def user_behavior_features(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def session_early_features(actions: DataFrame, early: int = EARLY_ACTIONS) -> Da
         F.max(F.col("user_id").isNotNull().cast("int")).alias("known"),
     )
     labels = actions.groupBy(F.col("session_id").alias("l_session")).agg(
-        F.max((F.size("pay_category_ids") > 0).cast("int")).cast("double").alias("label")
+        F.max((F.size("pay_category_ids") > 0).cast("int")).cast("double").alias("label"), F.min("user_id").alias("owner")
     )
     order = Window.partitionBy("session_id").orderBy("action_ts", "page_id")
     first_runs = runs.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= F.lit(int(early)))
@@ -106,21 +107,34 @@ def session_early_features(actions: DataFrame, early: int = EARLY_ACTIONS) -> Da
     )
     joined = features.join(labels, features["session_id"].eqNullSafe(labels["l_session"]))
     return joined.select(
-        "session_id", "label", "early_searches", "early_clicks", "early_orders", "early_pages", "logged_in"
+        "session_id", "owner", "label", "early_searches", "early_clicks", "early_orders", "early_pages", "logged_in"
     )
 
 
-def pay_propensity_model(actions: DataFrame, early: int = EARLY_ACTIONS, seed: int = 11) -> DataFrame:
-    """Fit a logistic model of payment on early-action features and score every session.
+def profile_features(users: DataFrame) -> DataFrame:
+    """One row per user: age in decades (0 if unknown or impossible), whether it is known, and the stated sex."""
+    age = F.max(F.when(F.col("age").between(0, 120), F.col("age")))
+    sex = F.lower(F.trim("sex"))
+    stated = lambda *names: F.coalesce(F.max(sex.isin(*names).cast("double")), F.lit(0.0))
+    return users.groupBy(F.col("user_id").alias("owner")).agg(
+        (F.coalesce(age, F.lit(0)) / 10).alias("age_decades"), age.isNotNull().cast("double").alias("age_known"),
+        stated("female", "f").alias("female"), stated("male", "m").alias("male"),
+    )
+
+
+def pay_propensity_model(actions: DataFrame, users: DataFrame, early: int = EARLY_ACTIONS, seed: int = 11) -> DataFrame:
+    """Fit a logistic model of payment on early actions and the owner's profile; score every session.
 
     Sessions are split by a hash of their id: 80% train, 20% held out.  Each row
     carries its split, the label, the predicted probability and the held-out
     area under the ROC curve of the fitted model.
     """
-    data = cut_lineage(session_early_features(actions, early)).withColumn(
+    profiles = profile_features(users)
+    known = session_early_features(actions, early).join(profiles, "owner", "left").fillna(0.0, PROFILE_FEATURES)
+    data = cut_lineage(known).withColumn(
         "split", F.when(F.pmod(F.xxhash64(F.lit(int(seed)), "session_id"), F.lit(10)) < 8, "train").otherwise("test")
     )
-    cols = ["early_searches", "early_clicks", "early_orders", "early_pages", "logged_in"]
+    cols = ["early_searches", "early_clicks", "early_orders", "early_pages", "logged_in", *PROFILE_FEATURES]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import activity, approx, pages, quality, products
+from clickscope.operators import activity, approx, attribution, erasure, pages, quality, products
 from clickscope.operators import cohort as cohort_ops
 from clickscope.operators import normalize as norm
 from clickscope.operators import sessions as sess
@@ -19,6 +19,7 @@ from clickscope.params import check_day
 from clickscope.plans import common
 from clickscope.sources.tables import read_table, scan_actions
 from clickscope.storage import run_dir
+from clickscope.streaming.ad_clicks import valid_clicks
 
 START = "2019-09-01"
 END = "2019-09-30"
@@ -165,6 +166,39 @@ def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: float = 3
     return activity.session_gap_split(common.all_actions(spark, data_dir), gap_minutes)
 
 
+# Attribution and erasure ------------------------------------------------------
+
+def ad_conversions(spark: SparkSession, data_dir: str, window_hours: float = 24) -> DataFrame:
+    """Clicks of every ad and the payments credited to it as its users' last click."""
+    clicks = valid_clicks(read_table(spark, data_dir, "ad_click_log"))
+    return attribution.ad_conversions(clicks, common.all_actions(spark, data_dir), window_hours)
+
+
+def search_conversions(spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END) -> DataFrame:
+    """What sessions clicked, ordered and paid after searching each keyword."""
+    return attribution.search_conversions(common.actions_in_range(spark, data_dir, start_date, end_date))
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: int | tuple[int, ...] = 100017, out_dir: str | None = None) -> DataFrame:
+    """Write all three tables that know users without the given ones; return how many rows went.
+
+    The cleaned tables lie in ``out_dir`` (default: a new folder) under their own names.
+    """
+    ids, out = erasure.check_user_ids(user_ids), (out_dir or run_dir(spark, "erase_users")).rstrip("/")
+    steps = {
+        "user_info": erasure.users_without,
+        "user_visit_action": erasure.actions_without,
+        "ad_click_log": erasure.ad_clicks_without,
+    }
+    counts = []
+    for name, step in steps.items():
+        table = read_table(spark, data_dir, name)
+        step(table, ids).write.parquet(f"{out}/{name}.parquet")
+        before, left = table.count(), read_table(spark, out, name).count()
+        counts.append((name, before, before - left, left))
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_removed long, rows_left long")
+
+
 # Page flows -------------------------------------------------------------------
 
 def page_conversion(
@@ -259,10 +293,19 @@ def user_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return models.user_behavior_clusters(common.all_actions(spark, data_dir), common.users(spark, data_dir), k)
 
 
+def category_order_rules(
+    spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END, min_support: float = 0.01, min_confidence: float = 0.1
+) -> DataFrame:
+    """Which category sessions also order when they order a given set of categories."""
+    from clickscope.operators import baskets
+
+    return baskets.category_order_rules(common.actions_in_range(spark, data_dir, start_date, end_date), min_support, min_confidence)
+
+
 def pay_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickscope.operators import models
 
-    return models.pay_propensity_model(common.all_actions(spark, data_dir))
+    return models.pay_propensity_model(common.all_actions(spark, data_dir), common.users(spark, data_dir))
 
 
 def category_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
