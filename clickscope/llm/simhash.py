@@ -7,6 +7,8 @@ all bits of at least one mask, so no link is lost.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -91,14 +93,14 @@ def _bucket_links(radius: int):
 def fingerprint_links(prints: DataFrame, radius: int = 4, bucket_limit: int = 1024) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect every pair within ``radius`` bits.
 
-    A bucket of more than ``bucket_limit`` fingerprints is dealt out again under all
-    masks on top of its own.  Each time about half of the free bits go, so buckets
-    soon fit and no pair within the radius is lost.
+    A bucket of more than ``bucket_limit`` fingerprints is dealt out again under a new
+    set of covering masks on top of its own.  Each time about half of the free bits go,
+    so buckets soon fit and no pair within the radius is lost.
     """
-    masks = covering_masks(radius)
     todo = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     links = None
-    while True:
+    for seed in count(5):  # the same masks again would not split a bucket of their own
+        masks = covering_masks(radius, seed)
         table = F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
         keyed = todo.select("fingerprint", "mask", table.alias("next")).select(
             "fingerprint", F.col("mask").bitwiseOR(F.col("next")).alias("mask")

@@ -115,6 +115,15 @@ def test_no_link_within_the_radius_is_lost(spark, bucket_limit):
     assert union(dict(parent), links) == want
 
 
+def test_bucket_of_fingerprints_that_agree_under_a_mask_is_split(spark):
+    free = [bit for bit in range(64) if not simhash.covering_masks(4)[0] >> bit & 1][:7]
+    prints = [sum(1 << bit for i, bit in enumerate(free) if x >> i & 1) for x in range(128)]
+    table = spark.createDataFrame([(simhash._signed(x),) for x in prints], "fingerprint long")
+    links = simhash.fingerprint_links(table, 4, bucket_limit=70)
+    found = components.connected_components(links)
+    assert found.count() == 128 and found.select("component").distinct().count() == 1
+
+
 def test_encoding_equals_the_tokenizer(spark, documents, odd_rows):
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
     rows = [(i, t) for i, t in odd_rows if i not in (None, 7)] + [
