@@ -122,12 +122,12 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     )
 
 
-def with_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def with_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """``docs`` with ``n_dropped`` and ``keep_bitmap``, both null where no line is shared.
 
     Bitmaps grow with the corpus, so they are merged by id at every size, not broadcast.
     """
-    return docs.join(shared_line_bitmaps(docs, min_docs, min_chars).hint("merge"), "doc_id", "left")
+    return docs.join(shared_line_bitmaps(docs, min_docs, min_chars, keep_first).hint("merge"), "doc_id", "left")
 
 
 @F.pandas_udf(StringType())

@@ -26,8 +26,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; a document left without text stays, empty."""
-    rows = line_dedup.with_bitmaps(docs)
+    """Keep only the first copy of lines that ten or more documents share.
+
+    So no text is lost, however often it was copied.  A document left without text stays, empty.
+    """
+    rows = line_dedup.with_bitmaps(docs, keep_first=True)
     rows = rows.withColumn("text", line_dedup.keep_lines("text", "keep_bitmap"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

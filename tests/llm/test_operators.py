@@ -209,3 +209,11 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         after = stage(spark, docs, small_dir)
         assert after.columns == docs.columns, name
     assert corpus_pipeline.run(spark, small_dir).count() > 0
+
+
+def test_one_copy_of_a_text_survives_the_pipeline_stages(spark, documents, small_dir):
+    text = "A text made up for this test.\nIt was copied many times."
+    docs = documents([(i, text) for i in range(12)] + [(20, "Another text, found once.")])
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_near_duplicates):
+        docs = stage(spark, docs, small_dir)
+    assert sorted(r.text for r in docs.collect() if r.text) == [text, "Another text, found once."]
