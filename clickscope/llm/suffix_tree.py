@@ -5,22 +5,21 @@ that follow it differ enough from those that follow its shorter suffix.  A word
 scored by the longest state that matches what precedes it; each state's
 distribution is smoothed with that of the next shorter one, down to the root.
 
-The root knows every word of the corpus, so its counts stay distributed and are
-joined back to the texts.  All deeper states together are bounded: they hold only
-word sequences making up at least ``min_share`` of all tokens, of which there are at
-most 1 / ``min_share`` for each length.  That part is broadcast.
-
-Texts are numbered once, in slabs of some megabytes: a slab keeps its distinct words
-and its texts as word numbers, which is far less than a row for each word.
+Every word sequence found at least twice counts, whatever the size of the corpus, so
+the tree grows with the corpus and is never in one place.  Texts are numbered once, in
+slabs of some megabytes.  Slabs ask for the totals of their own distinct sequences:
+each sends its sorted keys in packed blocks, one for each range of keys; a range is
+settled for all slabs at once, and the answers go back in the order of the keys.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -30,15 +29,17 @@ from clickscope.storage import cut_lineage
 
 END = b"\n"  # cannot be a word
 MAX_CONTEXT = 3
+OFTEN = 2  # a sequence found once says nothing about what usually follows
 _SLAB = pa.schema([
     ("slab", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
-    ("tokens", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-    ("grams", pa.list_(pa.struct([("gram", pa.int64()), ("prefix", pa.int64()), ("suffix", pa.int64()), ("length", pa.int8()), ("n", pa.int32())]))),
+    ("n_tokens", pa.int64()), ("tokens", pa.binary()), ("words", pa.list_(pa.int64())),
+])
+_SLAB_SQL = "slab long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, n_tokens long, tokens binary, words array<long>"
+_QUESTIONS = pa.schema([
+    ("topic", pa.string()), ("range", pa.int32()), ("slab", pa.int64()), ("size", pa.int32()), ("keys", pa.binary()), ("own", pa.list_(pa.binary())),
 ])
-_SLAB_SQL = (
-    "slab long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<long>, counts array<int>, "
-    "grams array<struct<gram: long, prefix: long, suffix: long, length: byte, n: int>>"
-)
+_QUESTIONS_SQL = "topic string, range int, slab long, size int, keys binary, own array<binary>"
+_ANSWERS_SQL = "topic string, range int, of_slab long, size int, answer binary, tokens long, distinct long, once long"
 _SCORES_SQL = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -63,31 +64,17 @@ def _places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _numbered_slabs(slab_bytes: int, min_share: float):
+def _numbered_slabs(slab_bytes: int):
     """Turn rows (doc_id, text, held_out) into slabs, one row each."""
 
     def pack(number: int, ids: list, held: list, texts: list[np.ndarray], vocabulary: dict[bytes, int]) -> pa.RecordBatch:
         tokens, lengths = np.concatenate(texts), np.array([len(t) for t in texts], np.int32)
         keys = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        learn = np.repeat(~np.array(held, bool), lengths)
-        counts = np.bincount(tokens[learn], minlength=len(keys))
-        of_token, grams = gram_keys(keys[tokens], _places(lengths), MAX_CONTEXT + 1), []
-        # A sequence that is frequent in the corpus is so in some slab; half the share keeps most of its other counts.
-        least = max(2, int(min_share * len(tokens) / 2))
-        for length in range(2, MAX_CONTEXT + 2):
-            here = np.flatnonzero(learn & (of_token[length - 1] != 0))
-            found, first, n = np.unique(of_token[length - 1][here], return_index=True, return_counts=True)
-            often = n >= least
-            at = here[first[often]]
-            columns = (found[often], of_token[length - 2][at - 1], of_token[length - 2][at])
-            grams.append([c.view(np.int64) for c in columns] + [np.full(len(at), length, np.int8), n[often].astype(np.int32)])
-        fields = _SLAB.field("grams").type.value_type
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*grams)], fields=list(fields))
-        whole = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind) if kind else values)
+        whole = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
         packed = pa.compress(tokens.tobytes(), codec="zstd", asbytes=True)
         return pa.RecordBatch.from_arrays([
             pa.array([number], pa.int64()), whole(ids, pa.int64()), whole(held, pa.bool_()), whole(lengths, pa.int32()),
-            pa.array([packed], pa.binary()), whole(keys.view(np.int64), pa.int64()), whole(counts.astype(np.int32), pa.int32()), whole(rows, None),
+            pa.array([len(tokens)], pa.int64()), pa.array([packed], pa.binary()), whole(keys.view(np.int64), pa.int64()),
         ], schema=_SLAB)
 
     def run(batches):
@@ -113,93 +100,171 @@ def _numbered_slabs(slab_bytes: int, min_share: float):
     return run
 
 
-@dataclass
-class SuffixTree:
-    """States below the root, by sorted key, and the words that follow them.
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed with all first bytes in front, then all second bytes and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
+
+
+def _questions(slab: int, topic: str, keys: np.ndarray, own: list[np.ndarray], ranges: int) -> Iterator[dict]:
+    """Blocks of sorted distinct keys, with what the slab itself knows of them."""
+    of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    cuts = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
+    for n, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+        if a < b:
+            steps = np.diff(keys[a:b], prepend=np.uint64(0))
+            yield {"topic": topic, "range": n, "slab": slab, "size": b - a, "keys": _packed(steps), "own": [_packed(x[a:b]) for x in own]}
 
-    In state s a word's chance is ``follow[s + word] + rest[s] * (its chance in the next shorter state)``.
+
+def _settled(kinds: list[type], settle):
+    """Sum what all slabs know of each key of one range, and answer every slab.
+
+    ``settle`` turns the sums into one integer for each key.
     """
 
-    states: np.ndarray
-    rest: np.ndarray
-    grams: np.ndarray
-    follow: np.ndarray
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("slab").combine_chunks()  # a fixed order, so that sums do not depend on arrival
+        sizes = table["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(_unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(table["keys"], sizes)])
+        distinct, of = np.unique(keys, return_inverse=True)
+        sums = []
+        for nth, kind in enumerate(kinds):
+            own = np.concatenate([_unpacked(x[nth], n, kind) for x, n in zip(table["own"], sizes)])
+            sums.append(np.bincount(of, own, len(distinct)))
+        answer, rest = settle(*sums).astype(np.int64), [0] * (len(sizes) - 1)
+        parts = np.split(answer[of], np.cumsum(sizes)[:-1])
+        return pa.table({
+            "topic": table["topic"], "range": table["range"], "of_slab": table["slab"], "size": table["size"],
+            "answer": pa.array([_packed(x) for x in parts], pa.binary()),
+            "tokens": pa.array([int(answer.sum()), *rest], pa.int64()),
+            "distinct": pa.array([int((answer > 0).sum()), *rest], pa.int64()),
+            "once": pa.array([int((answer == 1).sum()), *rest], pa.int64()),
+        })
+
+    return run
+
+
+class _Slab:
+    """A slab's tokens and the totals, over the corpus, of the sequences that end at them.
+
+    By length: ``distinct`` holds the sorted keys of sequences, ``at`` the place of each
+    token's sequence among them (-1 if there is none) and ``totals`` how often each was
+    found in training, with a 0 at the end for place -1.
+    """
 
-    def chances(self, words: np.ndarray, offsets: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Chance of each token given what precedes it; ``root`` holds its chance without a context."""
+    def __init__(self, row: pa.Table, answers: pa.Table | None, longest: int) -> None:
+        whole = lambda name: row[name].combine_chunks().flatten()
+        self.number, self.doc_ids, self.held_out = row["slab"][0].as_py(), whole("doc_ids"), whole("held_out")
+        self.lengths, words = whole("lengths").to_numpy(), whole("words").to_numpy().view(np.uint64)
+        tokens = np.frombuffer(pa.decompress(row["tokens"][0].as_buffer(), int(self.lengths.sum()) * 4, codec="zstd"), np.int32)
+        self.places = _places(self.lengths)
+        self.learn = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths)
+        self.answers = answers.sort_by("range") if answers is not None else None
+        order = np.argsort(words)
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words))
+        self.distinct, self.at, self.totals = {1: words[order]}, {1: rank[tokens]}, {}
+        keys = gram_keys(words[tokens], self.places, longest)
+        for length in range(1, longest + 1):
+            if length > 1:
+                here = self.places >= length - 1
+                if length > 2:  # no sequence is found more often than the pairs in it
+                    often = self.found(2) >= OFTEN
+                    for back in range(length - 1):
+                        here &= np.roll(often, back)
+                self.distinct[length], inverse = np.unique(keys[length - 1][here], return_inverse=True)
+                self.at[length] = np.full(len(tokens), -1, np.int32)
+                self.at[length][here] = inverse
+            known = self.answer(f"count {length}")
+            if known is not None:
+                self.totals[length] = np.append(known, 0)
+
+    def answer(self, topic: str) -> np.ndarray | None:
+        """What came back for the keys sent under ``topic``, in their order."""
+        if self.answers is None:
+            return None
+        own = self.answers.filter(pc.equal(self.answers["topic"], topic))
+        parts = [_unpacked(x, n, np.int64) for x, n in zip(own["answer"], own["size"].to_pylist())]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    def found(self, length: int) -> np.ndarray:
+        """How often the sequence ending at each token was found in training."""
+        return self.totals[length][self.at[length]]
+
+    def count_questions(self, lengths: tuple[int, ...], ranges: int) -> Iterator[dict]:
+        for length in lengths:
+            at = self.at[length][self.learn]
+            own = np.bincount(at[at >= 0], minlength=len(self.distinct[length])).astype(np.int32)
+            yield from _questions(self.number, f"count {length}", self.distinct[length], [own], ranges)
+
+    def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens after a context found often, the place of each one's context, and which sequences are such contexts."""
+        here = np.flatnonzero(self.places >= length)
+        context = self.at[length][here - 1]
+        often = self.totals[length][context] >= OFTEN
+        here, context = here[often], context[often]
+        return here, context, np.bincount(context, minlength=len(self.distinct[length])) > 0
+
+    def state_questions(self, lengths: tuple[int, ...], n_tokens: int, ranges: int) -> Iterator[dict]:
+        """For each context, this slab's share of the evidence that it should be a state."""
+        usual = self.found(1) / max(n_tokens, 1)
+        for length in range(1, max(lengths) + 1):
+            n, total = self.found(length + 1), self.found(length)
+            shorter, usual = usual, n / np.fmax(np.roll(total, 1), 1)
+            if length not in lengths:
+                continue
+            here, context, asked = self.contexts(length)
+            learnt = self.learn[here]
+            listed = learnt & (n[here] >= OFTEN)
+            after, of = here[listed], context[listed]
+            gain = np.log(n[after] / total[after - 1] / shorter[after])
+            sums = lambda at, values=None: np.bincount(at, values, len(asked))[asked]
+            own = [sums(context[learnt]).astype(np.int32), sums(of).astype(np.int32)]
+            own += [sums(of, shorter[after] / n[after]).astype(np.float32), sums(of, gain).astype(np.float32)]
+            yield from _questions(self.number, f"state {length}", self.distinct[length][asked], own, ranges)
+
+    def chances(self, root: np.ndarray, smoothing: float) -> np.ndarray:
+        """Chance of each token given what precedes it; ``root`` holds its chance without a context.
+
+        In a state followed ``total`` times, ``left`` of them by words too rare to be listed, a
+        listed word's own share is mixed with its chance in the next shorter state.
+        """
         chance = root.copy()
-        keys = gram_keys(words, offsets, MAX_CONTEXT + 1)
         for length in range(1, MAX_CONTEXT + 1):
-            at = np.flatnonzero(offsets >= length)
-            state = _find(self.states, keys[length - 1][at - 1])
-            at, state = at[state >= 0], state[state >= 0]
-            gram = _find(self.grams, keys[length][at])
-            chance[at] = self.rest[state] * chance[at] + np.where(gram >= 0, self.follow[gram], 0) if len(self.grams) else self.rest[state] * chance[at]
+            here, context, asked = self.contexts(length)
+            left = np.full(len(asked), -1)
+            left[asked] = self.answer(f"state {length}") - 1
+            state = left[context] >= 0
+            here, context = here[state], context[state]
+            total, n = self.totals[length][context] + smoothing, self.found(length + 1)[here]
+            chance[here] = ((left[context] + smoothing) * chance[here] + np.where(n >= OFTEN, n, 0)) / total
         return chance
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of the wanted keys in sorted ``keys``; -1 where missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def grow_tree(words: pa.Table, grams: pa.Table, n_tokens: int, min_gain: float = 12.0, smoothing: float = 4.0) -> SuffixTree:
-    """Choose the states among frequent sequences.
+def _choose_states(min_gain: float):
+    """The number of unlisted followers plus one of each context that becomes a state, else 0.
 
     A context becomes a state if its own distribution explains the words after it
     better than its parent's by ``min_gain`` nats in total: its count times the
     Kullback-Leibler divergence, with all words too rare to be listed taken as one.
     """
-    column = lambda table, name: table[name].to_numpy().view(np.uint64)
-    keys, counts = {1: column(words, "word")}, {1: words["n"].to_numpy().astype(float)}
-    lengths = grams["length"].to_numpy()
-    own = {n: np.flatnonzero(lengths == n) for n in range(2, MAX_CONTEXT + 2)}
-    all_keys, all_n = column(grams, "gram"), grams["n"].to_numpy().astype(float)
-    prefixes, suffixes = column(grams, "prefix"), column(grams, "suffix")
-    for n, rows in own.items():
-        keys[n], counts[n] = all_keys[rows], all_n[rows]
-    order = {n: np.argsort(k) for n, k in keys.items()}
-
-    def count_of(length: int, wanted: np.ndarray) -> np.ndarray:
-        at = _find(keys[length][order[length]], wanted)
-        return np.where(at >= 0, counts[length][order[length]][at], np.nan) if len(keys[length]) else np.full(len(wanted), np.nan)
-
-    states, rest, listed, follow = [], [], [], []
-    for length in range(1, MAX_CONTEXT + 1):
-        rows = own[length + 1]
-        if not len(rows):
-            break
-        contexts, first, of = np.unique(prefixes[rows], return_index=True, return_inverse=True)
-        total, n = count_of(length, contexts), counts[length + 1]
-        parent_n = count_of(length, suffixes[rows])
-        if length == 1:
-            parent_total = np.full(len(rows), float(n_tokens))
-        else:  # the parent of context (a, b) is (b): the prefix of the suffix sequence
-            by_key = order[length]
-            at = _find(keys[length][by_key], suffixes[rows])
-            parent_total = np.where(at >= 0, count_of(length - 1, prefixes[own[length][by_key[at]]]), np.nan)
-        usual = np.clip(parent_n / parent_total, 1e-12, 1)
-        usual = np.where(np.isnan(usual), n / np.fmax(total[of], 1), usual)  # unknown parent: no evidence either way
-        seen = np.bincount(of, n, len(contexts))
-        total = np.fmax(total, seen)
-        left, usual_left = total - seen, np.clip(1 - np.bincount(of, usual, len(contexts)), 1e-9, 1)
-        gain = np.bincount(of, n * np.log(n / total[of] / usual), len(contexts))
-        gain += np.where(left > 0, left * np.log(np.fmax(left, 1e-9) / total / usual_left), 0)
-        kept = gain >= min_gain
-        states.append(contexts[kept])
-        rest.append(((left + smoothing) / (total + smoothing))[kept])
-        listed.append(keys[length + 1][kept[of]])
-        follow.append((n / (total[of] + smoothing))[kept[of]])
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    states, grams_of = join(states, np.uint64), join(listed, np.uint64)
-    by_state, by_gram = np.argsort(states), np.argsort(grams_of)
-    return SuffixTree(states[by_state], join(rest, float)[by_state], grams_of[by_gram], join(follow, float)[by_gram])
-
-
-def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6, slab_bytes: int = 16 << 20) -> DataFrame:
+
+    def run(total: np.ndarray, seen: np.ndarray, usual: np.ndarray, gain: np.ndarray) -> np.ndarray:
+        left, usual_left = total - seen, np.clip(1 - usual, 1e-9, 1)
+        gain = gain + np.where(left > 0, left * np.log(np.fmax(left, 1e-9) / np.fmax(total, 1) / usual_left), 0)
+        return np.where(gain >= min_gain, left + 1, 0)
+
+    return run
+
+
+def score_documents(
+    docs: DataFrame, held_out: Column, slab_bytes: int = 8 << 20, min_gain: float = 12.0, smoothing: float = 4.0
+) -> DataFrame:
     """Log10 probability of every text under a suffix tree learned from the rows not held out.
 
     Tokens are words between ASCII white space, A-Z lower-cased, and one end per text.
@@ -210,45 +275,52 @@ def score_documents(docs: DataFrame, held_out: Column, min_share: float = 2e-6,
     Equal rows are scored, and learned from, once each; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    slabs = cut_lineage(rows.mapInArrow(_numbered_slabs(slab_bytes, min_share), _SLAB_SQL))
-    occurrences = slabs.select("slab", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "slab", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n")
-    )
-    words = cut_lineage(occurrences.groupBy("word").agg(F.sum("n").alias("n")))
-    totals = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
-    ).first()
-    n_tokens, least = totals.tokens, max(2.0, min_share * totals.tokens)
-    grams = slabs.select(F.explode("grams").alias("g")).select("g.*").groupBy("gram", "length").agg(
-        F.sum("n").alias("n"), F.first("prefix").alias("prefix"), F.first("suffix").alias("suffix")
-    )
-    # Both tables are bounded by 1 / min_share rows for each sequence length.
-    tree = grow_tree(words.where(F.col("n") >= least).toArrow(), grams.where(F.col("n") >= least).toArrow(), n_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    floor = n_tokens + 0.1 * (totals.distinct + 1)
-    new_word = (totals.once + 0.5) / (n_tokens + 1) if n_tokens else 1.0
+    slabs = cut_lineage(rows.mapInArrow(_numbered_slabs(slab_bytes), _SLAB_SQL))
+    ranges = max(64, (slabs.agg(F.sum("n_tokens")).first()[0] or 0) >> 22)
+    table = lambda questions: pa.Table.from_pylist(list(questions), _QUESTIONS)
+    with_answers = lambda answers: slabs.groupBy("slab").cogroup(answers.groupBy("of_slab"))
+
+    def answered(questions: DataFrame, kinds: list[type], settle) -> DataFrame:
+        answers = cut_lineage(questions.groupBy("topic", "range").applyInArrow(_settled(kinds, settle), _ANSWERS_SQL))
+        # Spark deletes shuffle files when their plan is collected as garbage; the next step needs the disk.
+        docs.sparkSession._jvm.System.gc()
+        return answers
+
+    def ask_short(batches):
+        for batch in batches:
+            for n in range(batch.num_rows):
+                yield from table(_Slab(pa.Table.from_batches([batch.slice(n, 1)]), None, 2).count_questions((1, 2), ranges)).to_batches()
+
+    def ask_long(left: pa.Table, right: pa.Table) -> pa.Table:
+        return table(_Slab(left, right, MAX_CONTEXT + 1).count_questions(tuple(range(3, MAX_CONTEXT + 2)), ranges))
+
+    def ask_states(lengths: tuple[int, ...]):
+        return lambda left, right: table(_Slab(left, right, max(lengths) + 1).state_questions(lengths, n_tokens, ranges))
+
+    short = answered(slabs.mapInArrow(ask_short, _QUESTIONS_SQL), [np.int32], lambda n: n)
+    root = short.where("topic = 'count 1'").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct", "once")]).first()
+    n_tokens = root.tokens
+    counts = short.unionByName(answered(with_answers(short).applyInArrow(ask_long, _QUESTIONS_SQL), [np.int32], lambda n: n))
+    answers = counts
+    for lengths in ((1, 2), (3,)):  # about half of the evidence each, so that it takes less disk at a time
+        evidence = with_answers(counts).applyInArrow(ask_states(lengths), _QUESTIONS_SQL)
+        answers = answers.unionByName(answered(evidence, [np.int32, np.int32, np.float32, np.float32], _choose_states(min_gain)))
+    floor = n_tokens + 0.1 * (root.distinct + 1)
+    new_word = (root.once + 0.5) / (n_tokens + 1) if n_tokens else 1.0
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        whole = lambda name: left[name].combine_chunks().flatten()
-        lengths = whole("lengths").to_numpy()
-        tokens = np.frombuffer(pa.decompress(left["tokens"][0].as_buffer(), int(lengths.sum()) * 4, codec="zstd"), np.int32)
-        keys, counts = whole("words").to_numpy().view(np.uint64), whole("counts").to_numpy().astype(float)
-        counts[right["at"].to_numpy()] = right["n"].to_numpy()
-        root = np.where(counts > 0, (1 - new_word) * counts / max(n_tokens, 1), new_word)
-        chance = shared.value.chances(keys[tokens], _places(lengths), root[tokens])
+        slab = _Slab(left, right, MAX_CONTEXT + 1)
+        lengths, counts = slab.lengths, slab.found(1)
+        chance = slab.chances(np.where(counts > 0, (1 - new_word) * counts / max(n_tokens, 1), new_word), smoothing)
         per_text = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
         return pa.table({
-            "doc_id": whole("doc_ids"),
-            "held_out": whole("held_out"),
+            "doc_id": slab.doc_ids,
+            "held_out": slab.held_out,
             "n_tokens": pa.array(lengths, pa.int64()),
-            "n_known": pa.array(per_text((counts > 0)[tokens].astype(np.int64)), pa.int64()),
+            "n_known": pa.array(per_text((counts > 0).astype(np.int64))),
             "train_tokens": pa.array([n_tokens] * len(lengths), pa.int64()),
-            "base_score": pa.array(per_text(np.log10((counts + 0.1) / floor)[tokens])),
+            "base_score": pa.array(per_text(np.log10((counts + 0.1) / floor))),
             "score": pa.array(per_text(np.log10(chance))),
         })
 
-    # Most words are rare and found in one slab only, which then knows their counts already.
-    own = occurrences.select(F.col("slab").alias("of_slab"), "at", "word", F.col("n").alias("own_n"))
-    known = own.join(words, "word").where("n != own_n").select("of_slab", "at", "n")
-    texts = slabs.drop("grams")
-    return texts.groupBy("slab").cogroup(known.groupBy("of_slab")).applyInArrow(score, _SCORES_SQL)
+    return with_answers(answers).applyInArrow(score, _SCORES_SQL)

@@ -177,6 +177,13 @@ def test_base_scores_and_gain_of_contexts(spark, documents):
         assert found[i].score > 0.7 * base  # words inside the phrase are foreseeable
 
 
+def test_contexts_found_a_few_times_count_in_a_large_corpus(spark, documents):
+    phrase = "seldom quoted words keep their order wherever somebody repeats them"
+    rows = [(i, "filler " * 100_000) for i in range(10, 32)] + [(i, phrase) for i in range(4)]
+    found = {r.doc_id: r for r in suffix_tree.score_documents(documents(rows), F.col("doc_id") == 0).collect()}
+    assert found[0].score > 0.5 * found[0].base_score
+
+
 def test_network_gradient_and_held_out_accuracy(spark, small_dir):
     tagger = language_id.ByteTagger.new(["a", "b"], units=3, embedding=2)
     tagger.weights = {k: v.astype(np.float64) for k, v in tagger.weights.items()}
