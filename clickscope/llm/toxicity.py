@@ -3,7 +3,7 @@
 Filters of several widths slide over a document's words; the strongest response of
 each filter anywhere in the text decides, so a few words count in a text of any
 length.  Decision thresholds are calibrated by language, which is itself guessed
-from the text.
+from the text, on all labelled documents that the network was not fitted on.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ BUCKETS = 1 << 20
 WIDTHS = (1, 2, 3)
 _BEGINNINGS = (4, 5, 6, 7)
 DECISION = 0.7  # scores from here on mean toxic
+STEPS = 1000  # thresholds are told apart to a thousandth of a logit
 
 # Bytes that belong to words: ASCII letters and every byte of other characters; the rest separate.
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -118,15 +119,11 @@ def pad(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def train_classifier(
     texts: list[str | None], toxic: np.ndarray, languages: list[str | None], epochs: int = 6, dimension: int = 8, filters: int = 4, min_docs: int = 4
 ) -> TextClassifier:
-    """Fit the network by gradient descent on the cross-entropy.
-
-    Every fourth document only serves to calibrate the thresholds.
-    """
+    """Fit the network by gradient descent on the cross-entropy; thresholds are not calibrated yet."""
     rng = np.random.default_rng(7)
     numbers, lengths, parts = split_words(texts)
     docs = np.split(numbers, np.cumsum(lengths)[:-1])
-    aside = [n for n in range(len(docs)) if n % 4 == 3] or [0]
-    fitted = np.array([n for n in range(len(docs)) if n % 4 != 3])
+    fitted = np.arange(len(docs))
     present, positive = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     known = sorted({x for x in languages if x is not None}) or ["und"]
     table = np.full((1 << 16, len(known)), 0.5)
@@ -154,8 +151,6 @@ def train_classifier(
             used, words = np.unique(words, return_inverse=True)  # only this batch's words
             words -= used[0] < 0
             _step(model, words, starts, parts[used[used >= 0]], toxic[chosen], 0.3 * (1 - epoch / epochs), present >= min_docs)
-    words, starts = pad(np.concatenate([docs[n] for n in aside]), lengths[aside])
-    _calibrate(model, model.logits(words, starts, parts), model.language_of(words, starts, parts), toxic[aside])
     return model
 
 
@@ -186,18 +181,43 @@ def _step(
                 np.subtract.at(model.embedding, column[usable], step[usable])
 
 
-def _calibrate(model: TextClassifier, logits: np.ndarray, languages: np.ndarray, toxic: np.ndarray) -> None:
-    """Move each language's best threshold (by F1, midway between neighbours) to DECISION."""
+def _score_counts(labelled: DataFrame, model: TextClassifier) -> DataFrame:
+    """(language, step, documents, positive): labelled documents by guessed language and logit, in steps of 1 / STEPS."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                numbers, lengths, parts = split_words(part.column(0).to_pylist())
+                words, starts = pad(numbers, lengths)
+                steps = np.floor(np.clip(shared.value.logits(words, starts, parts), -30, 30) * STEPS).astype(np.int32)
+                languages = shared.value.language_of(words, starts, parts).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array(steps), part.column(1)], ["language", "step", "toxic"])
+
+    found = labelled.select("text", "toxic").mapInArrow(run, "language int, step int, toxic int")
+    return found.groupBy("language", "step").agg(F.count(F.lit(1)).alias("documents"), F.sum("toxic").alias("positive"))
+
+
+def _calibrate(model: TextClassifier, counts: pa.Table, fitted: np.ndarray) -> None:
+    """Move each language's best threshold (by F1, midway between neighbours) to DECISION.
+
+    ``fitted`` has the number of clean and toxic documents that are not in ``counts``; each
+    class is weighted up by them, so that both have their true shares.
+    """
+    languages, steps, documents, positive = (counts[c].to_numpy() for c in ("language", "step", "documents", "positive"))
+    clean_weight, toxic_weight = 1 + fitted / np.fmax([(documents - positive).sum(), positive.sum()], 1)
+    wrong_n, right_n = (documents - positive) * clean_weight, positive * toxic_weight
 
     def threshold(of: np.ndarray) -> float | None:
-        order = np.argsort(-logits[of])
-        hits, right = logits[of][order], np.cumsum(toxic[of][order])
-        if not len(hits) or right[-1] < 5:
+        if positive[of].sum() < 5:
             return None
-        best = int((2 * right / (np.arange(len(hits)) + 1 + right[-1])).argmax())
-        return float(hits[best] + hits[min(best + 1, len(hits) - 1)]) / 2
+        own, at = np.unique(-steps[of], return_inverse=True)  # highest scores first
+        wrong, right = (np.cumsum(np.bincount(at, n[of], len(own))) for n in (wrong_n, right_n))
+        best = int((2 * right / (wrong + right + right[-1])).argmax())
+        return float(1 - own[best] - np.append(own, own[-1] + 1)[best + 1]) / 2 / STEPS
 
-    overall = threshold(np.ones(len(toxic), bool))
+    overall = threshold(np.ones(len(steps), bool))
     aim = np.log(DECISION / (1 - DECISION))
     for n in range(len(model.languages)):
         own = threshold(languages == n)
@@ -206,18 +226,26 @@ def _calibrate(model: TextClassifier, logits: np.ndarray, languages: np.ndarray,
 
 
 def learn_toxicity(labelled: DataFrame, docs_per_class: int = 3000) -> TextClassifier | None:
-    """Learn from at most ``docs_per_class`` documents of each class in (doc_id, text, lang, toxic).
+    """Learn from documents with a label in (doc_id, text, lang, toxic).
 
-    The sample is picked by a hash of the id.  Rows without a label are passed over;
-    None if no row is left.
+    The network is fitted on at most ``docs_per_class`` documents of each class, picked by
+    a hash of the id among three quarters of the documents.  All others calibrate the
+    thresholds: the last quarter and what the sample left.
+    Rows without a label are passed over; None if no row is left to fit on.
     """
     rows = labelled.where("toxic in (0, 1)").select(
         F.col("text").cast("string"), F.col("lang").cast("string"), F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("draw")
     )
-    found = bounded_sample(rows, "toxic", docs_per_class, "text").drop("nth").toArrow().sort_by([("draw", "ascending")])
+    aside = F.pmod(F.xxhash64(F.lit(1), "draw"), F.lit(4)) == 3
+    found = bounded_sample(rows.where(~aside), "toxic", docs_per_class, "text").drop("nth").toArrow().sort_by([("draw", "ascending")])
     if not found.num_rows:
         return None
-    return train_classifier(found["text"].to_pylist(), found["toxic"].to_numpy().astype(np.int64), found["lang"].to_pylist())
+    model = train_classifier(found["text"].to_pylist(), found["toxic"].to_numpy().astype(np.int64), found["lang"].to_pylist())
+    draws, classes = found["draw"].to_numpy(), found["toxic"].to_numpy()
+    beyond = [F.lit(int(draws[classes == c].max(initial=-(2**63)))) for c in (0, 1)]  # samples have the smallest draws
+    others = rows.where(aside | (F.col("draw") > F.when(F.col("toxic") == 0, beyond[0]).otherwise(beyond[1])))
+    _calibrate(model, _score_counts(others, model).toArrow(), np.bincount(classes, minlength=2))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: TextClassifier | None) -> DataFrame:

@@ -210,6 +210,15 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert hits[1, 1] >= 0.7 * (hits[1, 1] + hits.get((1, 0), 0)) and hits.get((0, 1), 0) <= 0.05 * hits[0, 0]
 
 
+def test_toxicity_thresholds_follow_the_true_share_of_toxic_documents(spark, documents):
+    # Made-up texts: "edgy" is in a tenth of the clean documents and in half of the toxic ones, which are few.
+    word = lambda i: ("vile" if i % 2 else "edgy") if i < 200 else "edgy" if i % 10 == 0 else "calm"
+    docs = documents([(i, f"some {word(i)} words") for i in range(4200)])
+    labelled = docs.withColumn("toxic", (F.col("doc_id") < 200).cast("int"))
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled, docs_per_class=100)).collect()
+    assert {word(r.doc_id) for r in found if r.predicted} == {"vile"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
