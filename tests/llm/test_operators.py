@@ -163,6 +163,13 @@ def test_licences_are_found_however_typed(spark, documents):
     assert {r.doc_id: r.licence for r in found} == {1: "MIT", 2: "ISC", 3: "Zlib", 4: None}
 
 
+def test_common_licences_are_known(spark, documents):
+    texts = {r.licence: r.text for r in licence_scan.known_licences(spark).collect()}
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    found = licence_scan.scan_licences(documents([(i, texts[n].upper()) for i, n in enumerate(names)]), licence_scan.known_licences(spark))
+    assert {r.doc_id: r.licence for r in found.collect()} == dict(enumerate(names))
+
+
 def test_base_scores_and_gain_of_contexts(spark, documents):
     pick = random.Random(5)
     phrase = "the quick brown fox jumps over"
