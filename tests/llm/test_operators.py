@@ -191,6 +191,12 @@ def test_contexts_found_a_few_times_count_in_a_large_corpus(spark, documents):
     assert found[0].score > 0.5 * found[0].base_score
 
 
+def test_scores_do_not_depend_on_partitions(spark, documents):
+    docs = documents([(i, f"own{i} these words follow each other in every text") for i in range(6)])
+    scores = [{r.doc_id: round(r.score, 6) for r in suffix_tree.score_documents(docs.repartition(n, "doc_id"), F.lit(False)).collect()} for n in (1, 6)]
+    assert scores[0] == scores[1]
+
+
 def test_network_gradient_and_held_out_accuracy(spark, small_dir):
     tagger = language_id.ByteTagger.new(["a", "b"], units=3, embedding=2)
     tagger.weights = {k: v.astype(np.float64) for k, v in tagger.weights.items()}
