@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import bpe, exact_dedup, language_id, line_dedup, mixing, simhash, sketches, suffix_tree, toxicity
+from clickscope.llm import (
+    bpe, exact_dedup, language_id, line_dedup, main_text, mixing, simhash, sketches, source_divergence, suffix_tree, toxicity,
+)
 from clickscope.sources.tables import table_path
 
 
@@ -85,3 +87,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint and the near-duplicate group of every document."""
     found = simhash.simhash_components(_table(spark, data_dir, "documents"), words=4, radius=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words diverge from those of its language's other sources, and its most typical words."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
