@@ -1,13 +1,13 @@
 """The five-field ad-click message: ``ts_ms province city user_id ad_id``.
 
-Fields are base-10 integers (optional leading minus) joined by single spaces.
+Fields are base-10 integers without a sign, joined by single spaces.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid message: exactly five integers separated by single spaces, nothing else.
-MESSAGE_PATTERN = r"^-?\d+ -?\d+ -?\d+ -?\d+ -?\d+\z"
+# A valid message: exactly five unsigned integers separated by single spaces, nothing else.
+MESSAGE_PATTERN = r"^\d+ \d+ \d+ \d+ \d+\z"
 # Largest epoch-millisecond value whose microseconds fit a Spark timestamp.
 _MAX_MILLIS = 9_223_372_036_854_775
 
@@ -28,7 +28,7 @@ def parse_message(value: Column) -> Column:
     ok = (
         value.rlike(MESSAGE_PATTERN)
         & ts_ms.isNotNull()
-        & ts_ms.between(-_MAX_MILLIS, _MAX_MILLIS)
+        & (ts_ms <= _MAX_MILLIS)
         & province.isNotNull()
         & city.isNotNull()
         & user_id.isNotNull()

@@ -15,10 +15,12 @@ def product_status(products: DataFrame) -> DataFrame:
     ``product_status`` is a JSON integer; malformed JSON, unquoted keys, quoted
     numbers, a missing key, NULL and empty text all give NULL.
     """
-    # As the only element of an array, text after the object makes the whole value malformed.
-    element = F.concat(F.lit("["), F.col("extend_info"), F.lit("]"))
-    parsed = F.from_json(element, "array<struct<product_status: int>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    status = F.when(F.size(parsed) == 1, F.get(parsed, 0).getField("product_status"))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Text after the object ends the list early or adds to it, or else keeps "end" from being read.
+    text = F.col("extend_info")
+    as_item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<product_status: int>>", strict)
+    as_field = F.from_json(F.concat(F.lit('{"value": '), text, F.lit(', "end": 1}')), "struct<value: struct<product_status: int>, end: int>", strict)
+    status = F.when((F.size(as_item) == 1) & (as_field["end"] == 1), as_field["value"]["product_status"])
     return products.select("product_id", "product_name", status.alias("product_status"))
 
 

@@ -11,7 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import activity, approx, attribution, erasure, pages, quality, products
+from clickscope.operators import (
+    activity, ad_paths, approx, attribution, concurrency, daily_users, erasure, page_paths, pages, products, quality, spelling, survival,
+)
 from clickscope.operators import cohort as cohort_ops
 from clickscope.operators import normalize as norm
 from clickscope.operators import sessions as sess
@@ -166,6 +168,21 @@ def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: float = 3
     return activity.session_gap_split(common.all_actions(spark, data_dir), gap_minutes)
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions open at the same moment on each day, and when."""
+    return concurrency.peak_concurrent_sessions(common.all_actions(spark, data_dir))
+
+
+def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users who have paid within n days of their first action."""
+    return survival.time_to_first_payment(common.all_actions(spark, data_dir))
+
+
+def keyword_spelling_groups(spark: SparkSession, data_dir: str, min_ratio: float = 10) -> DataFrame:
+    """Every search keyword with the spelling that most searches use for it."""
+    return spelling.keyword_spelling_groups(common.all_actions(spark, data_dir), min_ratio)
+
+
 # Attribution and erasure ------------------------------------------------------
 
 def ad_conversions(spark: SparkSession, data_dir: str, window_hours: float = 24) -> DataFrame:
@@ -174,6 +191,12 @@ def ad_conversions(spark: SparkSession, data_dir: str, window_hours: float = 24)
     return attribution.ad_conversions(clicks, common.all_actions(spark, data_dir), window_hours)
 
 
+def ad_path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's share in the payments that follow whole paths of ad clicks."""
+    clicks = valid_clicks(read_table(spark, data_dir, "ad_click_log"))
+    return ad_paths.ad_path_attribution(clicks, common.all_actions(spark, data_dir))
+
+
 def search_conversions(spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END) -> DataFrame:
     """What sessions clicked, ordered and paid after searching each keyword."""
     return attribution.search_conversions(common.actions_in_range(spark, data_dir, start_date, end_date))
@@ -223,6 +246,11 @@ def page_flow_funnel_by_day(
     return pages.page_flow_funnel_by_day(common.actions_in_range(spark, data_dir, start_date, end_date), tuple(target_page_flow))
 
 
+def frequent_page_paths(spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END, min_support: float = 0.2) -> DataFrame:
+    """Ordered page paths that at least ``min_support`` of the sessions share."""
+    return page_paths.frequent_page_paths(common.actions_in_range(spark, data_dir, start_date, end_date), min_support)
+
+
 def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_transition_rank(common.all_actions(spark, data_dir))
 
@@ -274,6 +302,18 @@ def approx_distinct_users_by_day(spark: SparkSession, data_dir: str) -> DataFram
     return approx.approx_distinct_users_by_day(common.all_actions(spark, data_dir))
 
 
+def distinct_users_any_range(
+    spark: SparkSession, data_dir: str,
+    ranges: tuple[tuple[str, str], ...] = (("2019-09-01", "2019-09-07"), ("2019-09-01", "2019-09-30"), ("2019-08-26", "2019-10-06")),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Take the actions into the daily summaries of ``out_dir`` (default: new ones), then answer from those."""
+    daily_users.check_ranges(ranges)
+    path = f"{out_dir or run_dir(spark, 'distinct_users_any_range')}/daily_users"
+    daily_users.add_daily_users(common.all_actions(spark, data_dir), path)
+    return daily_users.distinct_users_any_range(spark, path, ranges)
+
+
 def approx_visit_length_quantiles(
     spark: SparkSession, data_dir: str, start_date: str = START, end_date: str = END,
     probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),

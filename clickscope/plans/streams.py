@@ -17,6 +17,7 @@ from clickscope.plans.session_report import _params
 from clickscope.storage import job_dir
 from clickscope.streaming import actions as live_actions
 from clickscope.streaming import ad_clicks as ads
+from clickscope.streaming import conversions, order_alerts
 from clickscope.streaming.common import file_stream, read_upsert_log, run_to_end
 
 
@@ -118,6 +119,22 @@ def approx_ad_distinct_users(spark: SparkSession, data_dir: str, out_dir: str |
     return read_upsert_log(spark, f"{out}/ad_distinct_users", ["ad_id"], _schema(spark, "ad_id bigint, est_users bigint"))
 
 
+def live_ad_conversions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, window_hours: float = 24, max_days_late: int = 7
+) -> DataFrame:
+    """Each ad click that its user followed with a payment, and the first such payment."""
+    out = _dir(spark, out_dir, "live_ad_conversions", data_dir, window_hours, max_days_late)
+    run_to_end(conversions.start_ad_conversions(_log(spark, data_dir), _raw_actions(spark, data_dir), out, window_hours, max_days_late))
+    return conversions.read_ad_conversions(spark, out)
+
+
+def unpaid_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, minutes: float = 30) -> DataFrame:
+    """Orders that their session did not pay within ``minutes``."""
+    out = _dir(spark, out_dir, "unpaid_order_alerts", data_dir)
+    run_to_end(order_alerts.start_order_alerts(_raw_actions(spark, data_dir), out))
+    return order_alerts.read_order_alerts(spark, out, minutes)
+
+
 def stream_ingest_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed actions ingested from the raw action files, read back from the partitioned table."""
     out = _dir(spark, out_dir, "stream_ingest_actions", data_dir)

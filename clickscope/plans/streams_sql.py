@@ -2,7 +2,7 @@
 
 from clickscope.plans.session_report_sql import ACTIONS_CTE, SESSION_AGGR_STAT_SQL
 
-# Well-formed messages: five integers separated by single spaces; province and
+# Well-formed messages: five unsigned integers separated by single spaces; province and
 # city fit 32 bits, the rest 64 bits.
 CLICKS_CTE = r"""
 parts AS (
@@ -17,9 +17,9 @@ checked AS (
 valid AS (
   SELECT log_partition, log_offset, make_timestamp(ts_ms * 1000) AS ts, province, city, user_id, ad_id, ingest_ts
   FROM checked
-  WHERE regexp_full_match(value, '-?[0-9]+ -?[0-9]+ -?[0-9]+ -?[0-9]+ -?[0-9]+')
+  WHERE regexp_full_match(value, '[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+')
     AND ts_ms IS NOT NULL AND province IS NOT NULL AND city IS NOT NULL AND user_id IS NOT NULL AND ad_id IS NOT NULL
-    AND ts_ms BETWEEN -9223372036854775 AND 9223372036854775
+    AND ts_ms <= 9223372036854775
 ),
 clicks AS (
   SELECT ts, province, city, user_id, ad_id, count(*)::BIGINT AS deliveries, min(ingest_ts) AS first_ingest_ts,

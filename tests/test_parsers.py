@@ -15,7 +15,8 @@ T0 = dt.datetime(2019, 9, 1, 0, 0, 1, tzinfo=dt.timezone.utc)
 # Made-up ad-click messages, valid and malformed.
 MESSAGES = [
     ("1567296000000 3 301 100017 7", True),
-    ("-1 -1 -1 -1 -1", True),
+    ("-1 -1 -1 -1 -1", False),
+    ("1567296000000 3 301 -1 7", False),
     ("1567296000000 3 301 100017", False),
     ("1567296000000 3 301 100017 7 9", False),
     ("1567296000000  3 301 100017 7", False),
@@ -93,6 +94,9 @@ def test_unpack_records(spark):
         ("", None),
         (None, None),
         ('{"product_status": 1.5}', None),
+        ('{"product_status": 1}] junk', None),
+        ('{"product_status": 1}, "end": 1}', None),
+        ('{"product_status": 1, "a": NaN}', None),
     ],
 )
 def test_product_status(spark, text, status):

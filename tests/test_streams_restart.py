@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from clickscope.plans import streams, streams_sql
+from clickscope.plans import insights_sql, streams, streams_sql
 from clickscope.plans.session_report import session_aggr_stat_frame
 
 from tests.conftest import assert_same_rows, rows_of
@@ -97,3 +97,16 @@ def test_partial_sessions_keep_exact_ids():
         None: (False, 0, 7, 9, 2, ["b"], [1]),
         "t": (True, big + 2, 1, 1, 1, [], []),
     }
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_alerts_and_conversions_do_not_depend_on_arrival(spark, small_dir, scratch, order):
+    src, out = f"{scratch}/mixed-{order[0]}", f"{scratch}/mixed-out-{order[0]}"
+    actions, clicks = (_pieces(small_dir, table, src, 3) for table in ("user_visit_action", "ad_click_log"))
+    for n in order:
+        _arrive(actions[n])
+        _arrive(clicks[2 - n])
+        alerts = streams.unpaid_order_alerts(spark, src, out_dir=f"{out}/alerts")
+        pairs = streams.live_ad_conversions(spark, src, out_dir=f"{out}/pairs")
+    assert_same_rows(alerts, insights_sql.UNPAID_ORDER_ALERTS_SQL, small_dir)
+    assert_same_rows(pairs, insights_sql.LIVE_AD_CONVERSIONS_SQL, small_dir)
