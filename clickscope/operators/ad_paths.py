@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,24 +54,26 @@ def ad_moves(journeys: DataFrame) -> DataFrame:
     return moves.groupBy(F.when(same, previous["ad_id"]).alias("ad_id"), F.col("ad_id").alias("next_ad")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def removal_effects(ads: list[int], moves: list[tuple[int | None, int, int]], converted: dict[int, int]) -> np.ndarray:
-    """For each ad: the share of conversions lost if every move into it led to loss instead.
+def removal_effects(moves: pa.Table) -> pa.Table:
+    """(ad_id, removal_effect, conversions) from (ad_id, next_ad, n), where NULL is the start before and conversion after.
 
-    With visits V = (1 - M)**-1 of the chain M between ads, a walk ever meets ad a with
-    chance V[start, a] / V[a, a]; what it would still convert from there is lost.
+    The effect of an ad is the share of conversions lost if every move into it led to loss
+    instead.  With visits V = (1 - M)**-1 of the chain M between ads, a walk ever meets ad a
+    with chance V[start, a] / V[a, a]; what it would still convert from there is lost.
     """
-    at = {a: n for n, a in enumerate(ads)}
-    counts, starts, ends = np.zeros((len(ads), len(ads))), np.zeros(len(ads)), np.array([converted.get(a, 0) for a in ads], float)
-    for ad, following, n in moves:
-        if ad is None:
-            starts[at[following]] += n
-        else:
-            counts[at[ad], at[following]] += n
-    clicks = starts + counts.sum(axis=0)  # every click is moved into once and left once
-    visits = np.linalg.inv(np.eye(len(ads)) - counts / clicks[:, None])
-    converts = visits @ (ends / clicks)
-    start = starts / starts.sum()
-    return (start @ visits) / np.diag(visits) * converts / (start @ converts)
+    ads = pc.unique(moves["next_ad"].drop_null())
+    index = lambda name: pc.fill_null(pc.index_in(moves[name], value_set=ads), len(ads)).to_numpy()
+    counts = np.zeros((len(ads) + 1, len(ads) + 1))
+    counts[index("ad_id"), index("next_ad")] = moves["n"].to_numpy()
+    clicks, won = counts[:, :-1].sum(axis=0), counts[:, -1].sum()  # every click is moved into once and left once
+    effects = shares = np.zeros(len(ads))
+    if won:
+        visits = np.linalg.inv(np.eye(len(ads)) - counts[:-1, :-1] / clicks[:, None])
+        converts = visits @ (counts[:-1, -1] / clicks)
+        start = counts[-1, :-1] / counts[-1].sum()
+        effects = (start @ visits) / np.diag(visits) * converts / (start @ converts)
+        shares = won * effects / effects.sum()
+    return pa.table({"ad_id": ads, "removal_effect": effects, "conversions": shares})
 
 
 def ad_path_attribution(clicks: DataFrame, actions: DataFrame) -> DataFrame:
@@ -77,16 +81,14 @@ def ad_path_attribution(clicks: DataFrame, actions: DataFrame) -> DataFrame:
 
     A payment closes a journey of all its user's clicks since the payment before; clicks
     that no payment follows are a lost journey.  Journeys are read as walks of a Markov
-    chain over ads.  Its counts, a row for each pair of consecutive ads, are solved in one
-    piece, which suits up to some ten thousand ads.
+    chain over ads.  One task solves its counts, a row for each pair of consecutive ads,
+    which suits up to some ten thousand ads.
     """
     journeys = cut_lineage(click_journeys(clicks, actions))
-    moves = [tuple(r) for r in ad_moves(journeys).collect()]
-    ended = journeys.groupBy("user_id", "paid").agg(F.max_by("ad_id", F.struct("ms", "ad_id")).alias("ad_id"))
-    converted = {r.ad_id: r["count"] for r in ended.where("paid is not null").groupBy("ad_id").count().collect()}
+    ended = journeys.where("paid is not null").groupBy("user_id", "paid").agg(F.max_by("ad_id", F.struct("ms", "ad_id")).alias("ad_id"))
+    won = ended.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).select("ad_id", F.lit(None).cast("bigint").alias("next_ad"), "n")
+    effects = ad_moves(journeys).unionByName(won).groupBy().applyInArrow(
+        removal_effects, "ad_id bigint, removal_effect double, conversions double"
+    )
     held = journeys.select("user_id", "paid", "ad_id").distinct().groupBy("ad_id").agg(F.count(F.lit(1)).alias("journeys"))
-    ads, total = sorted({m[1] for m in moves}), sum(converted.values())
-    effects = removal_effects(ads, moves, converted) if total else np.zeros(len(ads))
-    shares = total * effects / effects.sum() if total else effects
-    rows = [(ad, float(effect), float(share)) for ad, effect, share in zip(ads, effects, shares)]
-    return held.join(actions.sparkSession.createDataFrame(rows, "ad_id bigint, removal_effect double, conversions double"), "ad_id")
+    return held.join(effects, "ad_id").select("ad_id", "journeys", "removal_effect", "conversions")
