@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import (
-    bpe, exact_dedup, language_id, line_dedup, main_text, mixing, simhash, sketches, source_divergence, suffix_tree, toxicity,
+    bpe, exact_dedup, language_id, licence_scan, line_dedup, main_text, mixing, simhash, sketches, source_divergence, suffix_tree, toxicity,
 )
 from clickscope.sources.tables import table_path
 
@@ -55,10 +55,10 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of two thirds of them."""
-    docs, held_out = _table(spark, data_dir, "documents"), fold(3) == 1
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where(~held_out).join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    held_out = fold(3) == 1
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    found = toxicity.score_labelled_corpus(_table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,12 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is the text of, if any."""
+    found = licence_scan.scan_licences(_table(spark, data_dir, "documents"), licence_scan.known_licences(spark))
+    return found.select("doc_id", "licence", F.lower(F.hex("digest")).alias("canonical_sha256"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with all sources at equal shares, in a random order."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))

@@ -98,4 +98,5 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     alone) match nothing.  Equal rows give equal results; other columns are ignored.
     """
     known = _digests(licences, "licence", "string").where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
-    return _digests(docs, "doc_id", "long").join(known, "digest", "left").select("doc_id", "licence", "digest")
+    # One row for each licence, whatever the number of documents.
+    return _digests(docs, "doc_id", "long").join(F.broadcast(known), "digest", "left").select("doc_id", "licence", "digest")

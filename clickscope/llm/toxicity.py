@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.sampling import bounded_sample
+from clickscope.storage import cut_lineage
 
 BUCKETS = 1 << 20
 WIDTHS = (1, 2, 3)
@@ -268,3 +269,62 @@ def score_toxicity(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, score double, predicted int"
     )
+
+
+def _logits(docs: DataFrame, model: TextClassifier) -> DataFrame:
+    """(doc_id, language, logit) of every document before thresholds apply."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                numbers, lengths, parts = split_words(part.column(1).to_pylist())
+                words, starts = pad(numbers, lengths)
+                languages = shared.value.language_of(words, starts, parts).astype(np.int32)
+                logits = np.clip(shared.value.logits(words, starts, parts), -30, 30).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(languages), pa.array(logits)], ["doc_id", "language", "logit"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, language int, logit double")
+
+
+def score_labelled_corpus(docs: DataFrame, labels: DataFrame, docs_per_class: int = 3000, sample_bytes: int = 64 << 20) -> DataFrame:
+    """(doc_id, score, predicted) of every document of a corpus of which ``labels`` (doc_id, toxic) mark a part.
+
+    The same as learning from the labelled documents and then scoring all, but texts are
+    never shuffled and scored only once.  The sample to fit on is drawn from the labels
+    alone: of each class the ``docs_per_class`` smallest hashes of the id, among three
+    quarters of the documents, as far as their texts fit into ``sample_bytes``.  The scores
+    of all other labelled documents set the thresholds.
+
+    Labels other than 0 and 1 and those of unknown documents are passed over; without any,
+    every score is 0.  A null text counts as empty.  Other columns are ignored.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
+        F.col("doc_id").cast("long"), F.col("toxic").cast("int"), F.xxhash64(F.col("doc_id").cast("long")).alias("draw")
+    )
+    aside = F.pmod(F.xxhash64(F.lit(1), "draw"), F.lit(4)) == 3
+    drawn = [marked.where(~aside & (F.col("toxic") == c)).orderBy("draw", "doc_id").limit(docs_per_class) for c in (0, 1)]
+    # At most 2 * docs_per_class rows of a few numbers.
+    sample = cut_lineage(docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id"))
+    sizes = np.array([tuple(r) for r in sample.select("draw", F.octet_length(F.coalesce("text", F.lit("")))).collect()], np.int64).reshape(-1, 2)
+    sizes = sizes[np.argsort(sizes[:, 0])]
+    within = sizes[np.cumsum(sizes[:, 1]) <= sample_bytes, 0]
+    last = int(within[-1]) if len(within) else -(2**63)
+    fitted = sample.where(F.col("draw") <= last).toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    if not fitted.num_rows:
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    classes = fitted["toxic"].to_numpy()
+    model = train_classifier(fitted["text"].to_pylist(), classes.astype(np.int64), fitted["lang"].to_pylist())
+
+    logits = cut_lineage(_logits(docs, model))
+    used = docs.sparkSession.createDataFrame(fitted.select(["doc_id"]))
+    others = marked.join(F.broadcast(used), "doc_id", "left_anti").select("doc_id", "toxic")
+    counts = logits.join(others, "doc_id").groupBy("language", F.floor(F.col("logit") * STEPS).cast("int").alias("step")).agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("toxic").alias("positive")
+    )
+    _calibrate(model, counts.toArrow(), np.bincount(classes, minlength=2))
+    shift = F.get(F.array(*[F.lit(float(x)) for x in model.shifts]), F.col("language"))
+    score = 1 / (1 + F.exp(-(F.col("logit") + shift)))
+    return logits.select("doc_id", score.alias("score"), (score >= DECISION).cast("int").alias("predicted"))

@@ -163,6 +163,13 @@ def test_licences_are_found_however_typed(spark, documents):
     assert {r.doc_id: r.licence for r in found} == {1: "MIT", 2: "ISC", 3: "Zlib", 4: None}
 
 
+def test_licence_scan_reads_every_document_unchanged(spark, small_dir):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest() if text else None
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
+    found = jobs.find_licences(spark, small_dir).collect()
+    assert {r.doc_id: r.canonical_sha256 for r in found} == {r.doc_id: digest(licence_scan.canonical_text(r.text)) for r in docs}
+
+
 def test_common_licences_are_known(spark, documents):
     texts = {r.licence: r.text for r in licence_scan.known_licences(spark).collect()}
     names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
@@ -223,6 +230,21 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert hits[1, 1] >= 0.7 * (hits[1, 1] + hits.get((1, 0), 0)) and hits.get((0, 1), 0) <= 0.05 * hits[0, 0]
 
 
+def test_scoring_a_labelled_corpus_by_brute_force(spark, documents, odd_rows):
+    # Made-up texts; the extra column must not be taken for a label.
+    rows = [(i, f"some {'vile' if i % 9 == 0 else 'calm'} words {i % 5}") for i in range(100, 1000)]
+    docs = documents(rows + odd_rows).withColumn("toxic", F.lit(5))
+    labels = spark.createDataFrame([(i, int("vile" in t), "x") for i, t in rows if i % 2] + [(None, 1, "x"), (1, None, "x"), (999_999, 1, "x")], "doc_id long, toxic int, text string")
+    for most in (20, 3000):
+        found = toxicity.score_labelled_corpus(docs, labels, docs_per_class=most).collect()
+        assert len(found) == len(rows) + len(odd_rows)
+        predicted = {r.doc_id: r.predicted for r in found}
+        assert {i: predicted[i] for i, _ in rows} == {i: int("vile" in t) for i, t in rows}
+        assert all((r.score >= 0.7) == r.predicted for r in found)
+    assert {r.score for r in toxicity.score_labelled_corpus(docs, labels.limit(0)).collect()} == {0.0}
+    assert toxicity.score_labelled_corpus(docs.limit(0), labels).count() == 0
+
+
 def test_toxicity_thresholds_follow_the_true_share_of_toxic_documents(spark, documents):
     # Made-up texts: "edgy" is in a tenth of the clean documents and in half of the toxic ones, which are few.
     word = lambda i: ("vile" if i % 2 else "edgy") if i < 200 else "edgy" if i % 10 == 0 else "calm"
