@@ -8,13 +8,15 @@ encoding the text in one go.
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from functools import lru_cache
+from itertools import chain, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,10 +41,10 @@ def _parts(word: str) -> tuple[str, str]:
 class WordCodec:
     """Encodes and decodes word by word, keeping the words it has met.
 
-    For tokenizers that lower case, drop white space and never join tokens over it, and
-    that decode to tokens with spaces between: a text's encoding is then that of its
-    words in a row.  Ids are little-endian unsigned
-    32-bit integers.
+    For tokenizers that lower case, drop white space and never join tokens over it, that
+    mark the end of a word in its last token, and that decode to tokens with spaces
+    between: a text's encoding is then that of its words in a row.  Ids are little-endian
+    unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str, max_words: int = 500_000):
@@ -50,38 +52,51 @@ class WordCodec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_words = max_words
-        self.words: dict[str, tuple[bytes, str]] = {"": (b"", "")}
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.tokens = pa.array(tokens, pa.string())
+        self.ends_word = np.array([t.endswith("</w>") for t in tokens])
+        self.words: dict[str, bytes] = {"": b""}
+
+    def _encode(self, words: list[str]) -> None:
+        """Encode words; those of letters alone share strings, which are cut where words end."""
+        letters, others = [], []
+        for word in words:
+            (letters if word.isalpha() and word.lower().isalpha() else others).append(word)
+        blocks = [letters[at : at + 1000] for at in range(0, len(letters), 1000)]
+        for block, found in zip(blocks, self.tokenizer.encode_batch_fast([" ".join(b) for b in blocks], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) != len(block):
+                others += block
+                continue
+            data = ids.tobytes()
+            self.words.update((word, data[4 * start : 4 * end]) for word, start, end in zip(block, [0, *ends], ends))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Encode unknown words, sharing the work between words that differ in case or final marks."""
-        parts = {word: _parts(word) for word in words}
-        missing = list({part for pair in parts.values() for part in pair if part}.difference(self.words))
-        for start in range(0, len(missing), 10_000):
-            block = missing[start : start + 10_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
-            texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            self.words.update((w, (array("I", i).tobytes(), t)) for w, i, t in zip(block, ids, texts))
-        for word, (stem, marks) in parts.items():
-            if word != stem:
-                (ids, text), end = self.words[stem], self.words[marks] if marks else (b"", "")
-                self.words[word] = (ids + end[0], f"{text} {end[1]}" if marks else text)
-
-    def encode_decode(self, text: str) -> tuple[bytes, str]:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        known = self.words
-        try:
-            found = [known[w] for w in words]
-        except KeyError:
-            distinct = set(words)
-            if len(known) > self.max_words:
-                known.clear()
-                known[""] = (b"", "")
-            self._learn(distinct.difference(known))
-            found = [known[w] for w in words]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
+        plain = {word for word in words if word.isalpha() and word.islower()}
+        parts = {word: _parts(word) for word in words - plain}
+        self._encode(list(plain.union(*parts.values()).difference(self.words)))
+        self.words.update((word, self.words[stem] + self.words[marks]) for word, (stem, marks) in parts.items() if word != stem)
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        if len(self.words) > self.max_words:  # forget the older half
+            self.words = dict(islice(self.words.items(), len(self.words) // 2, None)) | {"": b""}
+        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def decode_texts(self, ids: list[bytes]) -> pa.Array:
+        """The text that each row of ids decodes to."""
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        tokens = self.tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ")
 
     def encode(self, text: str) -> bytes:
-        return self.encode_decode(text)[0]
+        return self.encode_texts([text])[0]
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
@@ -90,6 +105,7 @@ class WordCodec:
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> WordCodec:
     """One codec per Python worker, so that later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
     return WordCodec(definition)
 
 
@@ -131,14 +147,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, piece_chars: int = 32
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def encode_rows(batches):
+    def encode_rows(batches, keep_text=True):
         own = _codec(definition.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                done = [own.encode_decode(t) for t in part.column(part.schema.get_field_index("text")).to_pylist()]
-                ids, texts = pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, ids, texts], [*part.schema.names, "token_ids", "decoded"])
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                done = own.encode_texts(part["text"].to_pylist())
+                ids, texts = pa.array(done, pa.binary()), own.decode_texts(done)
+                rest = part if keep_text else part.select([n for n in part.schema.names if n != "text"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, ids, texts], [*rest.schema.names, "token_ids", "decoded"])
 
     def join_pieces(table: pa.Table) -> pa.Table:
         own, rows = _codec(definition.value), table.select(["piece", "text", "token_ids", "doc_id"]).to_pylist()
@@ -152,7 +169,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, piece_chars: int = 32
         })
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    short = texts.where(F.length("text") <= piece_chars).mapInArrow(encode_rows, f"doc_id long, text string, {_ENCODED}")
+    short = texts.where(F.length("text") <= piece_chars).mapInArrow(
+        lambda batches: encode_rows(batches, keep_text=False), f"doc_id long, {_ENCODED}"
+    )
     cuts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece_chars).cast("int"))
     pieces = (
         texts.where(F.length("text") > piece_chars)
@@ -163,6 +182,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, piece_chars: int = 32
     )
     long = pieces.mapInArrow(encode_rows, f"doc_id long, text_key long, piece int, text string, {_ENCODED}")
     long = long.drop("decoded").groupBy("doc_id", "text_key").applyInArrow(join_pieces, f"doc_id long, {_ENCODED}")
-    return short.drop("text").unionByName(long).select(
+    return short.unionByName(long).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "decoded"
     )
