@@ -97,12 +97,7 @@ def ad_click_frequent_users(spark: SparkSession, data_dir: str, out_dir: str | N
 def ad_click_minute_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _dir(spark, out_dir, "ad_click_minute_counts", data_dir)
     run_to_end(ads.start_minute_counts(_log(spark, data_dir), out))
-    return read_upsert_log(
-        spark,
-        f"{out}/minute_counts",
-        ["window_start", "ad_id"],
-        _schema(spark, "window_start timestamp, window_end timestamp, ad_id bigint, clicks bigint"),
-    )
+    return ads.read_minute_counts(spark, out)
 
 
 def ad_click_province_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None, slide_minutes: int = 10) -> DataFrame:

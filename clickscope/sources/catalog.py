@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +17,28 @@ def replace_table(
     path: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Drop table ``name`` if it exists, write ``df`` as its new content, and read it back.
+    """Write ``df`` as a new table, let it take the place of table ``name``, and read it back.
+
+    The old table is dropped only once the new one is complete, so a failed write leaves
+    it as it was, and ``df`` may be derived from it.
 
     ``partition_by`` lays files out by those columns (the action table is
     partitioned by ``date``, so date-range reads prune to the matching folders).
-    ``path`` makes the table external at that location; otherwise it is managed
-    under the warehouse.  Rows are written as they are: NULLs, empty text and
+    Rows are gathered by partition first, large partitions in several tasks, so that there
+    are few files.  ``path`` makes the table external, in a folder of its own below that
+    location; otherwise it is managed under the warehouse.  Rows are written as they are: NULLs, empty text and
     repeats are kept.  The read-back keeps the input's column order.
     """
     if not _NAME.fullmatch(name):
         raise ValueError(f"invalid table name {name!r}")
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format(fmt)
+    run = uuid.uuid4().hex
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+        writer = writer.option("path", f"{path}/{run}")
+    writer.saveAsTable(f"{name}_{run}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {name}_{run} RENAME TO {name}")
     return spark.table(name).select(*df.columns)

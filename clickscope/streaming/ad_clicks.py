@@ -7,13 +7,15 @@ its day is the UTC date of ``ts``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.messages import format_message, parse_message
 from clickscope.schemas import AD_CLICKS
 from pyspark.sql.types import StructType
-from clickscope.streaming.common import read_upsert_log, run_to_end, start, upsert_log_writer
+from clickscope.streaming.common import BATCH_COLUMN, read_batches, read_upsert_log, run_to_end, start, upsert_log_writer
 
 CLICK_FIELDS = ["ts", "province", "city", "user_id", "ad_id"]
 # A click counts in minute windows only if first delivered at most this late.
@@ -122,18 +124,60 @@ def start_frequent_users(log: DataFrame, out_dir: str, threshold: int = 100, ava
     return start(writer, f"{out_dir}/_checkpoints/frequent_users", available_now)
 
 
-def start_minute_counts(log: DataFrame, out_dir: str, available_now: bool = True):
-    """Counted clicks per (one-minute window of ts, ad).
+def _minute_counts(clicks: DataFrame) -> DataFrame:
+    counts = clicks.distinct().groupBy(F.window("ts", "1 minute").alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "clicks")
+
+
+def _closed_until(progress: DataFrame, log_partitions: int) -> dt.datetime | None:
+    """The minute before which no click can count any more: all partitions are past it by the allowed delay."""
+    minute = F.date_trunc("minute", F.min("ingest_ts") - F.expr(f"INTERVAL {MINUTE_COUNT_MAX_DELAY}"))
+    seen, until = progress.agg(F.count(F.lit(1)), minute).first()
+    return until if seen >= log_partitions else None
+
+
+def start_minute_counts(log: DataFrame, out_dir: str, available_now: bool = True, log_partitions: int = 8):
+    """Counted clicks per (one-minute window of ts, ad), each window appended once it can no longer change.
 
-    A click counts only if a delivery arrived at most an hour after ``ts``;
-    since later deliveries arrive later still, testing each delivery on its own
-    decides this exactly, before any state is touched.
+    A click counts only if a delivery arrived at most an hour after ``ts``; since later
+    deliveries arrive later still, testing each delivery on its own decides this exactly.
+    Within a log partition messages arrive in order of ``ingest_ts``, so a window is final
+    once all ``log_partitions`` are an hour past its end.  Clicks wait in files until then,
+    and those of final windows are not read again: no state grows with the stream.
     """
-    on_time = valid_clicks(log).where(F.col("ingest_ts") <= F.col("ts") + F.expr(f"INTERVAL {MINUTE_COUNT_MAX_DELAY}"))
-    clicks = on_time.select(*CLICK_FIELDS).dropDuplicates(CLICK_FIELDS)
-    counts = clicks.groupBy(F.window("ts", "1 minute").alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "clicks")
-    return _running(counts, out_dir, "minute_counts", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, at = batch.sparkSession, lambda part, n: f"{out_dir}/{part}/{BATCH_COLUMN}={int(n)}"
+        batch.persist()
+        on_time = valid_clicks(batch).where(F.col("ingest_ts") <= F.col("ts") + F.expr(f"INTERVAL {MINUTE_COUNT_MAX_DELAY}"))
+        on_time.select(CLICK_FIELDS).distinct().write.mode("overwrite").parquet(at("minute_clicks", batch_id))
+        reached, before = batch.select("log_partition", "ingest_ts"), None
+        if batch_id:
+            earlier = spark.read.parquet(at("minute_progress", batch_id - 1))
+            before, reached = _closed_until(earlier, log_partitions), reached.unionByName(earlier)
+        reached.groupBy("log_partition").agg(F.max("ingest_ts").alias("ingest_ts")).coalesce(1).write.mode("overwrite").parquet(at("minute_progress", batch_id))
+        batch.unpersist()
+        until = _closed_until(spark.read.parquet(at("minute_progress", batch_id)), log_partitions)
+        if until is not None and until != before:
+            final = spark.read.parquet(f"{out_dir}/minute_clicks").where(F.col("ts") < F.lit(until))
+            final = final if before is None else final.where(F.col("ts") >= F.lit(before))
+            _minute_counts(final.select(CLICK_FIELDS)).write.mode("overwrite").parquet(at("minute_counts", batch_id))
+
+    return start(log.writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/minute_counts", available_now)
+
+
+def read_minute_counts(spark: SparkSession, out_dir: str, log_partitions: int = 8) -> DataFrame:
+    """The final windows, and the counts so far of those that are still open."""
+    schema = "window_start timestamp, window_end timestamp, ad_id bigint, clicks bigint"
+    progress = read_batches(spark, f"{out_dir}/minute_progress", f"log_partition int, ingest_ts timestamp, {BATCH_COLUMN} bigint")
+    last = progress.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    until = _closed_until(progress.where(F.col(BATCH_COLUMN) == last), log_partitions)
+    clicks = spark.read.parquet(f"{out_dir}/minute_clicks")
+    if until is None:
+        return _minute_counts(clicks.select(CLICK_FIELDS))
+    still_open = _minute_counts(clicks.where(F.col("ts") >= F.lit(until)).select(CLICK_FIELDS))
+    return read_batches(spark, f"{out_dir}/minute_counts", schema).drop(BATCH_COLUMN).unionByName(still_open)
 
 
 def start_province_trend(log: DataFrame, out_dir: str, slide_minutes: int = 10, available_now: bool = True):
@@ -174,6 +218,7 @@ __all__ = [
     "start_daily_counts",
     "start_frequent_users",
     "start_minute_counts",
+    "read_minute_counts",
     "start_province_trend",
     "start_distinct_users_per_ad",
     "top_ads_by_province",

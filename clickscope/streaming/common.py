@@ -60,6 +60,16 @@ def upsert_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches have written under ``path``; empty if nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Latest row per key of an upsert log (NULL keys form one key); empty if nothing was written."""
     try:

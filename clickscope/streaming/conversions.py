@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.attribution import _floor_div, _utc_second
 from clickscope.operators.normalize import normalize_actions
 from clickscope.streaming.ad_clicks import CLICK_FIELDS, utc_day, valid_clicks
-from clickscope.streaming.common import BATCH_COLUMN, start
+from clickscope.streaming.common import BATCH_COLUMN, read_batches, start
 
 _EVENTS = "ts timestamp, province int, city int, user_id bigint, ad_id bigint, second bigint, payment boolean"
 
@@ -82,10 +81,5 @@ def start_ad_conversions(
 def read_ad_conversions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clicks paired so far, each with its earliest payment."""
     schema = ", ".join(_EVENTS.split(", ")[:5]) + ", first_payment_ts timestamp"
-    try:
-        pairs = spark.read.schema(schema).parquet(f"{out_dir}/pairs")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        pairs = spark.createDataFrame([], schema)
+    pairs = read_batches(spark, f"{out_dir}/pairs", schema)
     return pairs.groupBy(*CLICK_FIELDS).agg(F.min("first_payment_ts").alias("first_payment_ts"))

@@ -31,6 +31,16 @@ def test_replace_table_replaces_and_prunes(spark, small_dir, scratch):
     assert in_range.inputFiles() and all("date=2019-09-0" in f for f in in_range.inputFiles())
 
 
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    import pytest
+
+    replace_table(spark.range(3), "t_kept", path=f"{scratch}/t_kept")
+    with pytest.raises(Exception):
+        replace_table(spark.range(9).select(F.raise_error(F.lit("made to fail")).alias("id")), "t_kept", path=f"{scratch}/t_kept")
+    assert spark.table("t_kept").count() == 3
+    assert replace_table(spark.table("t_kept").where("id > 0"), "t_kept").count() == 2
+
+
 def test_jdbc_round_trip_and_partitioned_read(spark, small_dir):
     profiles = read_table(spark, small_dir, "user_info")
     jdbc.write_jdbc_batched(profiles, URL, "profiles", batch_size=7, num_partitions=3)

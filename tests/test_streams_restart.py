@@ -110,3 +110,13 @@ def test_alerts_and_conversions_do_not_depend_on_arrival(spark, small_dir, scrat
         pairs = streams.live_ad_conversions(spark, src, out_dir=f"{out}/pairs")
     assert_same_rows(alerts, insights_sql.UNPAID_ORDER_ALERTS_SQL, small_dir)
     assert_same_rows(pairs, insights_sql.LIVE_AD_CONVERSIONS_SQL, small_dir)
+
+
+def test_minute_windows_are_appended_once(spark, small_dir, scratch):
+    src, out = f"{scratch}/minutes", f"{scratch}/minutes-out"
+    for path in _pieces(small_dir, "ad_click_log", src, 3):
+        _arrive(path)
+        streams.ad_click_minute_counts(spark, src, out_dir=out).count()
+    final = spark.read.parquet(f"{out}/minute_counts")
+    assert final.select("batch_id").distinct().count() == 3
+    assert final.count() == final.select("window_start", "ad_id").distinct().count() > 0
