@@ -262,6 +262,19 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).count() > 0
 
 
+def test_pipeline_stages_take_odd_rows(spark, documents, odd_rows, small_dir):
+    # Extra columns bear the names that the operators give their own.
+    extra = {c: F.lit(7) for c in ("lang_pred", "n_dropped", "keep_bitmap", "fingerprint", "component_id", "copies", "rest")}
+    for rows in (odd_rows, []):
+        docs = documents(rows).withColumns(extra)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            after = stage(spark, docs, small_dir)
+            assert after.columns == docs.columns, name
+            assert {r.lang_pred for r in after.collect()} <= {7}, name
+    unlabelled = documents(odd_rows, lang=None)
+    assert corpus_pipeline.keep_identified_languages(spark, unlabelled, small_dir).count() == len(odd_rows)
+
+
 def test_one_copy_of_a_text_survives_the_pipeline_stages(spark, documents, small_dir):
     text = "A text made up for this test.\nIt was copied many times."
     docs = documents([(i, text) for i in range(12)] + [(20, "Another text, found once.")])
