@@ -7,7 +7,7 @@ the columns of the ``documents`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import bpe, jobs, language_id, line_dedup, mixing, simhash
@@ -15,14 +15,32 @@ from clickscope.sources.tables import table_path
 from clickscope.storage import cut_lineage
 
 
+def _packed(docs: DataFrame, *apart: str) -> DataFrame:
+    """``docs`` with the columns that a step does not need in one, so that no name of theirs can clash."""
+    rest = [F.col(c) for c in docs.columns if c not in apart]
+    return docs.select(*apart, F.struct(*rest).alias("rest"))
+
+
+def _unpacked(rows: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``like`` again, some of them changed."""
+    apart = set(rows.columns)
+    return rows.select(*[
+        changed[c].cast(like.schema[c].dataType).alias(c) if c in changed else F.col(c) if c in apart and c in ("doc_id", "text") else F.col("rest")[c].alias(c)
+        for c in like.columns
+    ])
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; the rest get the predicted language.
 
-    The tagger learns from the documents' own language labels.
+    The tagger learns from the documents' own language labels; without any label there is
+    nothing to learn from and all documents stay as they are.  Rows without an id go.
     """
+    if docs.where("lang is not null").isEmpty():
+        return docs
     found = language_id.identify_languages(docs, language_id.train_tagger(docs))
     told = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id", "lang_pred").distinct()
-    return docs.join(told, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return _unpacked(_packed(docs, "doc_id").join(told, "doc_id"), docs, lang=F.col("lang_pred"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +48,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     So no text is lost, however often it was copied.  A document left without text stays, empty.
     """
-    rows = line_dedup.with_bitmaps(docs, keep_first=True)
+    rows = line_dedup.with_bitmaps(_packed(docs, "doc_id", "text"), keep_first=True)
     rows = rows.withColumn("text", line_dedup.keep_lines("text", "keep_bitmap"))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    return _unpacked(rows, docs, **({"n_chars": F.length("text")} if "n_chars" in docs.columns else {}))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.  Rows without an id go."""
     return simhash.near_duplicates_removed(docs, words=4, radius=4).select(docs.columns)
 
 
