@@ -121,13 +121,19 @@ def _questions(slab: int, topic: str, keys: np.ndarray, own: list[np.ndarray], r
             yield {"topic": topic, "range": n, "slab": slab, "size": b - a, "keys": _packed(steps), "own": [_packed(x[a:b]) for x in own]}
 
 
-def _settled(kinds: list[type], settle):
-    """Sum what all slabs know of each key of one range, and answer every slab.
+_COUNTS = [np.int32]
+_EVIDENCE = [np.int32, np.int32, np.float32, np.float32]
 
-    ``settle`` turns the sums into one integer for each key.
+
+def _settled(choose_states):
+    """Sum what all slabs know of each key of one topic and range, and answer every slab.
+
+    The answer is the total itself for counts, and what ``choose_states`` makes of the sums for evidence.
     """
 
     def run(table: pa.Table) -> pa.Table:
+        counts = table["topic"][0].as_py().startswith("count")
+        kinds, settle = (_COUNTS, lambda n: n) if counts else (_EVIDENCE, choose_states)
         table = table.sort_by("slab").combine_chunks()  # a fixed order, so that sums do not depend on arrival
         sizes = table["size"].to_pylist()
         keys = np.concatenate([np.cumsum(_unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(table["keys"], sizes)])
@@ -173,10 +179,9 @@ class _Slab:
         for length in range(1, longest + 1):
             if length > 1:
                 here = self.places >= length - 1
-                if length > 2:  # no sequence is found more often than the pairs in it
-                    often = self.found(2) >= OFTEN
-                    for back in range(length - 1):
-                        here &= np.roll(often, back)
+                if length > 2:  # no sequence is found more often than the two shorter ones in it
+                    often = self.found(length - 1) >= OFTEN
+                    here &= often & np.roll(often, 1)
                 self.distinct[length], inverse = np.unique(keys[length - 1][here], return_inverse=True)
                 self.at[length] = np.full(len(tokens), -1, np.int32)
                 self.at[length][here] = inverse
@@ -196,11 +201,10 @@ class _Slab:
         """How often the sequence ending at each token was found in training."""
         return self.totals[length][self.at[length]]
 
-    def count_questions(self, lengths: tuple[int, ...], ranges: int) -> Iterator[dict]:
-        for length in lengths:
-            at = self.at[length][self.learn]
-            own = np.bincount(at[at >= 0], minlength=len(self.distinct[length])).astype(np.int32)
-            yield from _questions(self.number, f"count {length}", self.distinct[length], [own], ranges)
+    def count_questions(self, length: int, ranges: int) -> Iterator[dict]:
+        at = self.at[length][self.learn]
+        own = np.bincount(at[at >= 0], minlength=len(self.distinct[length])).astype(np.int32)
+        yield from _questions(self.number, f"count {length}", self.distinct[length], [own], ranges)
 
     def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens after a context found often, the place of each one's context, and which sequences are such contexts."""
@@ -210,23 +214,19 @@ class _Slab:
         here, context = here[often], context[often]
         return here, context, np.bincount(context, minlength=len(self.distinct[length])) > 0
 
-    def state_questions(self, lengths: tuple[int, ...], n_tokens: int, ranges: int) -> Iterator[dict]:
-        """For each context, this slab's share of the evidence that it should be a state."""
-        usual = self.found(1) / max(n_tokens, 1)
-        for length in range(1, max(lengths) + 1):
-            n, total = self.found(length + 1), self.found(length)
-            shorter, usual = usual, n / np.fmax(np.roll(total, 1), 1)
-            if length not in lengths:
-                continue
-            here, context, asked = self.contexts(length)
-            learnt = self.learn[here]
-            listed = learnt & (n[here] >= OFTEN)
-            after, of = here[listed], context[listed]
-            gain = np.log(n[after] / total[after - 1] / shorter[after])
-            sums = lambda at, values=None: np.bincount(at, values, len(asked))[asked]
-            own = [sums(context[learnt]).astype(np.int32), sums(of).astype(np.int32)]
-            own += [sums(of, shorter[after] / n[after]).astype(np.float32), sums(of, gain).astype(np.float32)]
-            yield from _questions(self.number, f"state {length}", self.distinct[length][asked], own, ranges)
+    def state_questions(self, length: int, n_tokens: int, ranges: int) -> Iterator[dict]:
+        """For each context of ``length`` words, this slab's share of the evidence that it should be a state."""
+        n, total = self.found(length + 1), self.found(length)
+        shorter = total / (np.fmax(np.roll(self.found(length - 1), 1), 1) if length > 1 else max(n_tokens, 1))
+        here, context, asked = self.contexts(length)
+        learnt = self.learn[here]
+        listed = learnt & (n[here] >= OFTEN)
+        after, of = here[listed], context[listed]
+        gain = np.log(n[after] / total[after - 1] / shorter[after])
+        sums = lambda at, values=None: np.bincount(at, values, len(asked))[asked]
+        own = [sums(context[learnt]).astype(np.int32), sums(of).astype(np.int32)]
+        own += [sums(of, shorter[after] / n[after]).astype(np.float32), sums(of, gain).astype(np.float32)]
+        yield from _questions(self.number, f"state {length}", self.distinct[length][asked], own, ranges)
 
     def chances(self, root: np.ndarray, smoothing: float) -> np.ndarray:
         """Chance of each token given what precedes it; ``root`` holds its chance without a context.
@@ -280,8 +280,8 @@ def score_documents(
     table = lambda questions: pa.Table.from_pylist(list(questions), _QUESTIONS)
     with_answers = lambda answers: slabs.groupBy("slab").cogroup(answers.groupBy("of_slab"))
 
-    def answered(questions: DataFrame, kinds: list[type], settle) -> DataFrame:
-        answers = cut_lineage(questions.groupBy("topic", "range").applyInArrow(_settled(kinds, settle), _ANSWERS_SQL))
+    def answered(questions: DataFrame) -> DataFrame:
+        answers = cut_lineage(questions.groupBy("topic", "range").applyInArrow(_settled(_choose_states(min_gain)), _ANSWERS_SQL))
         # Spark deletes shuffle files when their plan is collected as garbage; the next step needs the disk.
         docs.sparkSession._jvm.System.gc()
         return answers
@@ -289,22 +289,27 @@ def score_documents(
     def ask_short(batches):
         for batch in batches:
             for n in range(batch.num_rows):
-                yield from table(_Slab(pa.Table.from_batches([batch.slice(n, 1)]), None, 2).count_questions((1, 2), ranges)).to_batches()
+                slab = _Slab(pa.Table.from_batches([batch.slice(n, 1)]), None, 2)
+                for length in (1, 2):
+                    yield from table(slab.count_questions(length, ranges)).to_batches()
+
+    def ask_next(length: int):
+        """Count sequences one word longer than those known, and settle the contexts of ``length`` words."""
 
-    def ask_long(left: pa.Table, right: pa.Table) -> pa.Table:
-        return table(_Slab(left, right, MAX_CONTEXT + 1).count_questions(tuple(range(3, MAX_CONTEXT + 2)), ranges))
+        def ask(left: pa.Table, right: pa.Table) -> pa.Table:
+            longer = length + 2
+            slab = _Slab(left, right, min(longer, MAX_CONTEXT + 1))
+            counts = slab.count_questions(longer, ranges) if longer <= MAX_CONTEXT + 1 else ()
+            return table([*counts, *slab.state_questions(length, n_tokens, ranges)])
 
-    def ask_states(lengths: tuple[int, ...]):
-        return lambda left, right: table(_Slab(left, right, max(lengths) + 1).state_questions(lengths, n_tokens, ranges))
+        return ask
 
-    short = answered(slabs.mapInArrow(ask_short, _QUESTIONS_SQL), [np.int32], lambda n: n)
-    root = short.where("topic = 'count 1'").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct", "once")]).first()
+    answers = answered(slabs.mapInArrow(ask_short, _QUESTIONS_SQL))
+    root = answers.where("topic = 'count 1'").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct", "once")]).first()
     n_tokens = root.tokens
-    counts = short.unionByName(answered(with_answers(short).applyInArrow(ask_long, _QUESTIONS_SQL), [np.int32], lambda n: n))
-    answers = counts
-    for lengths in ((1, 2), (3,)):  # about half of the evidence each, so that it takes less disk at a time
-        evidence = with_answers(counts).applyInArrow(ask_states(lengths), _QUESTIONS_SQL)
-        answers = answers.unionByName(answered(evidence, [np.int32, np.int32, np.float32, np.float32], _choose_states(min_gain)))
+    for length in range(1, MAX_CONTEXT + 1):
+        known = answers.where(F.col("topic").startswith("count"))
+        answers = answers.unionByName(answered(with_answers(known).applyInArrow(ask_next(length), _QUESTIONS_SQL)))
     floor = n_tokens + 0.1 * (root.distinct + 1)
     new_word = (root.once + 0.5) / (n_tokens + 1) if n_tokens else 1.0
 
