@@ -263,7 +263,7 @@ def _choose_states(min_gain: float):
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, slab_bytes: int = 8 << 20, min_gain: float = 12.0, smoothing: float = 4.0
+    docs: DataFrame, held_out: Column, slab_bytes: int = 8 << 20, min_gain: float = 2.0, smoothing: float = 4.0
 ) -> DataFrame:
     """Log10 probability of every text under a suffix tree learned from the rows not held out.
 
