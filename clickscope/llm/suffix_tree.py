@@ -105,6 +105,11 @@ def _packed(values: np.ndarray) -> bytes:
     return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """As 32-bit numbers of about five digits; the last byte is zero and packs to nothing."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def _unpacked(packed: pa.Scalar, size: int, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     planes = np.frombuffer(pa.decompress(packed.as_buffer(), size * width, codec="zstd"), np.uint8)
@@ -207,12 +212,18 @@ class _Slab:
         yield from _questions(self.number, f"count {length}", self.distinct[length], [own], ranges)
 
     def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens after a context found often, the place of each one's context, and which sequences are such contexts."""
+        """Tokens after a context found often, the place of each one's context, and which contexts may become states.
+
+        If fewer than ``OFTEN`` of a context's followers can be listed, none is: it needs no evidence.
+        """
         here = np.flatnonzero(self.places >= length)
         context = self.at[length][here - 1]
         often = self.totals[length][context] >= OFTEN
         here, context = here[often], context[often]
-        return here, context, np.bincount(context, minlength=len(self.distinct[length])) > 0
+        n_distinct = len(self.distinct[length])
+        unlisted = context[self.learn[here] & (self.found(length + 1)[here] < OFTEN)]
+        open_to = self.totals[length][:-1] - np.bincount(unlisted, minlength=n_distinct) >= OFTEN
+        return here, context, open_to & (np.bincount(context, minlength=n_distinct) > 0)
 
     def state_questions(self, length: int, n_tokens: int, ranges: int) -> Iterator[dict]:
         """For each context of ``length`` words, this slab's share of the evidence that it should be a state."""
@@ -225,7 +236,7 @@ class _Slab:
         gain = np.log(n[after] / total[after - 1] / shorter[after])
         sums = lambda at, values=None: np.bincount(at, values, len(asked))[asked]
         own = [sums(context[learnt]).astype(np.int32), sums(of).astype(np.int32)]
-        own += [sums(of, shorter[after] / n[after]).astype(np.float32), sums(of, gain).astype(np.float32)]
+        own += [_rounded(sums(of, shorter[after] / n[after])), _rounded(sums(of, gain))]
         yield from _questions(self.number, f"state {length}", self.distinct[length][asked], own, ranges)
 
     def chances(self, root: np.ndarray, smoothing: float) -> np.ndarray:
