@@ -191,6 +191,50 @@ def test_base_scores_and_gain_of_contexts(spark, documents):
         assert found[i].score > 0.7 * base  # words inside the phrase are foreseeable
 
 
+def _suffix_tree_scores(texts: dict, held_out: set, min_gain: float, smoothing: float) -> dict:
+    """Scores from a plain table of all sequences of up to four words."""
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    counts = Counter(tuple(t[n : n + k]) for i, t in tokens.items() if i not in held_out for k in range(1, 5) for n in range(len(t) - k + 1))
+    total = sum(n for gram, n in counts.items() if len(gram) == 1)
+    once = sum(n == 1 for gram, n in counts.items() if len(gram) == 1)
+    new_word = (once + 0.5) / (total + 1)
+    followers = defaultdict(dict)
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            followers[gram[:-1]][gram[-1]] = n
+    left = {}
+    for context, listed in followers.items():
+        all_after, before = counts[context], context[1:]
+        usual = {w: counts[(*before, w)] / (counts[before] if before else total) for w in listed}
+        rest = all_after - sum(listed.values())
+        gain = sum(n * math.log(n / all_after / usual[w]) for w, n in listed.items())
+        gain += rest and rest * math.log(rest / all_after / max(1 - sum(usual.values()), 1e-9))
+        if gain >= min_gain:
+            left[context] = rest
+    scores = {}
+    for i, words in tokens.items():
+        scores[i] = 0.0
+        for n, word in enumerate(words):
+            chance = (1 - new_word) * counts[word,] / total if counts[word,] else new_word
+            for k in range(1, min(n, 3) + 1):
+                context = tuple(words[n - k : n])
+                if context in left:
+                    chance = ((left[context] + smoothing) * chance + followers[context].get(word, 0)) / (counts[context] + smoothing)
+            scores[i] += math.log10(chance)
+    return scores
+
+
+def test_scores_equal_those_of_a_plain_suffix_tree(spark, documents):
+    pick = random.Random(11)
+    phrases = [" ".join(f"w{pick.randint(0, 40)}" for _ in range(6)) for _ in range(12)]
+    texts = {i: " ".join(pick.choice(phrases) if pick.random() < 0.3 else f"w{int(pick.paretovariate(0.6))}" for _ in range(30)) for i in range(120)}
+    docs = documents(list(texts.items())).repartition(3)
+    for min_gain, smoothing in ((2.0, 4.0), (9.0, 1.0)):
+        found = suffix_tree.score_documents(docs, F.col("doc_id") % 10 == 0, slab_bytes=3000, min_gain=min_gain, smoothing=smoothing)
+        expected = _suffix_tree_scores(texts, {i for i in texts if i % 10 == 0}, min_gain, smoothing)
+        assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(expected, rel=1e-9)
+
+
 def test_contexts_found_a_few_times_count_in_a_large_corpus(spark, documents):
     phrase = "seldom quoted words keep their order wherever somebody repeats them"
     rows = [(i, "filler " * 100_000) for i in range(10, 32)] + [(i, phrase) for i in range(4)]
