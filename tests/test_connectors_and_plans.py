@@ -52,6 +52,15 @@ def test_jdbc_round_trip_and_partitioned_read(spark, small_dir):
     assert rows_of(adults) == rows_of(profiles.where(F.col("age") >= 30))
 
 
+def test_exported_actions_are_read_back_in_parallel(spark, small_dir):
+    actions = read_table(spark, small_dir, "user_visit_action").where("date = '2019-09-15'")
+    back = connectors.write_jdbc_batched(spark, small_dir, url=URL, table="exported")
+    assert back.rdd.getNumPartitions() == 4
+    assert rows_of(back) == rows_of(actions)
+    none = connectors.write_jdbc_batched(spark, small_dir, date="1999-01-01", url=URL, table="exported")
+    assert none.count() == 0
+
+
 def test_jdbc_write_raises_on_error(spark, small_dir):
     import pytest
 
