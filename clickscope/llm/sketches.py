@@ -38,6 +38,13 @@ def shingle_sketch(text: Column, words: int = 5, scale: int = 4) -> Column:
     return once(tokens, lambda t: F.when(F.size(t) == 0, empty).otherwise(once(hashes(t), keep)))
 
 
+def merge_sketches(a: Column, b: Column, scale: int = 4) -> Column:
+    """The sketch of the shingles of both, as if hashed together: a stand-in goes once a hash is under the bound."""
+    both = F.array_sort(F.array_union(a, b))
+    low = F.filter(both, lambda h: h < F.lit((1 << HASH_BITS) // scale))
+    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
+
+
 def sketch_text(sketch: Column) -> Column:
     """The sketch as text: 12 hexadecimal digits for each hash, in rising order."""
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), HASH_BITS // 4, "0")), "")

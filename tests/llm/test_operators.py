@@ -143,6 +143,16 @@ def test_poisson_counts_meet_the_target_shares(spark, documents):
     assert abs(copies[4] / 2000 - math.exp(-4) * 4**4 / 24) < 0.05  # mean 4
 
 
+def test_merged_sketches_equal_the_sketch_of_all_shingles(spark):
+    pick = random.Random(3)
+    words = lambda: " ".join(f"w{pick.randint(0, 999)}" for _ in range(pick.choice([0, 1, 2, 3, 4, 30])))
+    pairs = spark.createDataFrame([(words(), words()) for _ in range(200)], "a string, b string")
+    # Shingles of one word, so that the joined text has no others than its parts.
+    sketch = lambda text: sketches.shingle_sketch(text, words=1)
+    both = pairs.select(sketches.merge_sketches(sketch(F.col("a")), sketch(F.col("b"))).alias("merged"), sketch(F.concat_ws(" ", "a", "b")).alias("whole"))
+    assert all(r.merged == r.whole for r in both.collect())
+
+
 def test_sketches_estimate_similarity(spark, documents):
     pick = random.Random(3)
     rows = [(i * 7, " ".join(pick.choice("abcdefgh") + str(pick.randint(0, 99)) for _ in range(600))) for i in range(40)]
