@@ -124,6 +124,13 @@ def test_bucket_of_fingerprints_that_agree_under_a_mask_is_split(spark):
     assert found.count() == 128 and found.select("component").distinct().count() == 1
 
 
+def test_no_task_gets_all_fingerprints_under_all_masks(spark):
+    # However small the table is said to be, it grows with the number of masks.
+    table = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.lit(0).cast("long").alias("mask"))
+    plan = simhash._shared_buckets(table, simhash.covering_masks(4))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_encoding_equals_the_tokenizer(spark, documents, odd_rows):
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
     rows = [(i, t) for i, t in odd_rows if i not in (None, 7)] + [
