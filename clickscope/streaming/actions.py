@@ -82,29 +82,19 @@ def read_session_summary(spark: SparkSession, out_dir: str, name: str = "session
     return read_upsert_log(spark, f"{out_dir}/{name}", ["session_id"], SESSIONS)
 
 
-# Per-session state of the live report and the signed change rows it emits.
-_SESSION_STATE = (
-    "user_id long, first_s long, last_s long, steps long, keywords array<string>, categories array<long>"
-)
-_SESSION_CHANGE = (
-    "session_id string, sign int, user_id long, visit_length long, step_length long, "
-    "search_keywords array<string>, click_category_ids array<long>"
-)
+# Folder of the live report's tables and name of its checkpoint.
+_REPORT = "session_report"
 # One partial summary of a session's rows within one input chunk.
 _SESSION_PARTIAL = (
     "session_id string, has_user boolean, user_id long, first_s long, last_s long, steps long, "
     "keywords array<string>, categories array<long>"
 )
-_EPOCH = "1970-01-01 00:00:00"
 # Stands for an absent user id while taking a minimum over exact 64-bit ids.
 _NO_USER = 2**63 - 1
 
 
 def _partial_sessions(batches):
-    """Combine the rows of each Arrow chunk per session before the state exchange.
-
-    A map-side combine: a session with many rows in a micro-batch reaches its
-    state as one partial row per chunk instead of row by row.  User ids arrive
+    """Combine the rows of each Arrow chunk per session.  User ids arrive
     with absent ones as 0 plus a ``has_user`` flag, so pandas keeps them as exact
     64-bit integers.
     """
@@ -131,86 +121,41 @@ def _partial_sessions(batches):
         yield out[["session_id", "has_user", "user_id", "first_s", "last_s", "steps", "keywords", "categories"]]
 
 
-def _merge_session(key, batches, state):
-    """Fold a session's new partial rows into its state; emit its old summary (-1) and new one (+1)."""
-    import pandas as pd
-
-    if state.exists:
-        user, first_s, last_s, steps, keywords, categories = state.get
-        old = (user, last_s - first_s, steps, list(keywords), list(categories))
-        keywords, categories = set(keywords), set(categories)
-    else:
-        user, first_s, last_s, steps, keywords, categories = None, None, None, 0, set(), set()
-        old = None
-    for pdf in batches:
-        users = pdf.loc[pdf["has_user"], "user_id"]
-        if len(users):
-            low = int(users.min())
-            user = low if user is None else min(user, low)
-        lo, hi = int(pdf["first_s"].min()), int(pdf["last_s"].max())
-        first_s = lo if first_s is None else min(first_s, lo)
-        last_s = hi if last_s is None else max(last_s, hi)
-        steps += int(pdf["steps"].sum())
-        for values in pdf["keywords"]:
-            keywords.update(values)
-        for values in pdf["categories"]:
-            categories.update(int(c) for c in values)
-    new_keywords, new_categories = sorted(keywords), sorted(categories)
-    state.update((user, first_s, last_s, steps, new_keywords, new_categories))
-    rows = []
-    if old is not None:
-        rows.append((key[0], -1) + old)
-    rows.append((key[0], 1, user, last_s - first_s, steps, new_keywords, new_categories))
-    out = pd.DataFrame(rows, columns=["session_id", "sign", "user_id", "visit_length", "step_length",
-                                      "search_keywords", "click_category_ids"])
-    # Beside a missing id, a plain column would turn ids into floats and change large ones.
-    yield out.assign(user_id=pd.array([row[2] for row in rows], dtype="Int64"))
-
-
-def session_changes(actions: DataFrame) -> DataFrame:
-    """Streaming signed session summaries: each changed session's previous summary
-    with sign -1 and its new summary with sign +1.
-
-    Rows are first combined per session within each input chunk (a stateless
-    map-side step), then the per-session state, kept in the state store and
-    keyed by ``session_id``, folds in the partial rows; only sessions that
-    receive rows in a batch are touched.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rows = actions.select(
-        "session_id",
-        F.col("user_id").isNotNull().alias("has_user"),
-        F.coalesce(F.col("user_id"), F.lit(0).cast("bigint")).alias("user_id"),
-        "search_keyword",
-        "click_category_id",
-        seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("action_ts")).alias("t"),
-    )
-    partial = rows.mapInPandas(_partial_sessions, _SESSION_PARTIAL)
-    return partial.groupBy("session_id").applyInPandasWithState(
-        _merge_session, _SESSION_CHANGE, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+def _signed_changes(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The session summaries that batch ``batch_id`` wrote under ``path`` with sign 1, and those they replace with sign -1."""
+    log = spark.read.parquet(path)
+    values = F.struct(*[c for c in log.columns if c not in ("session_id", BATCH_COLUMN)])
+    new = log.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).select("session_id", values.alias("v"))
+    changed = new.select(F.col("session_id").alias("changed"))
+    replaced = (
+        log.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+        .join(changed.hint("merge"), F.col("session_id").eqNullSafe(F.col("changed")), "left_semi")
+        .groupBy("session_id")
+        .agg(F.max_by(values, F.col(BATCH_COLUMN)).alias("v"))
     )
+    return new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))).select("session_id", "v.*", "sign")
 
 
 def start_session_report(raw: DataFrame, users: DataFrame, params: TaskParams, out_dir: str, available_now: bool = True):
     """Keep the session report of ``params`` current while actions stream in.
 
-    Only actions dated in the task range enter the session state.  Each batch
-    turns its signed session changes into signed bucket counts of the cohort,
-    adds them to the totals of the previous batch, and writes the new totals and
-    the report row under the batch id, so the work per batch follows the
-    changed sessions, not the whole history.  A replayed batch reads the same
-    previous totals and rewrites the same rows.
+    Only actions dated in the task range enter the session state.  Each batch writes
+    the new summaries of its changed sessions, counts them in their buckets, takes the
+    summaries that they replace out again, and adds the difference to the totals of the
+    previous batch.  Totals and report row are written under the batch id.  A replayed
+    batch reads the same earlier batches and rewrites the same rows.
     """
     in_range = scan_actions(raw, params.start_date, params.end_date)
-    changes = session_changes(norm.normalize_actions(in_range))
+    state = session_state(norm.normalize_actions(in_range))
     profile = users.select("user_id", "age", "professional", "city", "sex")
-    totals_path = f"{out_dir}/report_counts"
-    report_path = f"{out_dir}/report"
+    base = f"{out_dir}/{_REPORT}"
+    sessions_path, totals_path, report_path = f"{base}/sessions", f"{base}/counts", f"{base}/report"
+    write_sessions = upsert_log_writer(sessions_path, _as_summary)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        enriched = batch.join(profile, "user_id")
+        write_sessions(batch, batch_id)
+        enriched = _signed_changes(spark, sessions_path, int(batch_id)).join(profile, "user_id")
         delta = cohort_ops.session_cohort(enriched, params).agg(*report.signed_bucket_counts("sign"))
         previous = _previous_totals(spark, totals_path, batch_id)
         totals = delta if previous is None else report.add_counts(previous, delta)
@@ -220,8 +165,8 @@ def start_session_report(raw: DataFrame, users: DataFrame, params: TaskParams, o
         row = report.report_from_counts(written.withColumn("taskid", F.lit(params.taskid)), ["taskid"])
         row.write.mode("overwrite").parquet(f"{report_path}/{BATCH_COLUMN}={int(batch_id)}")
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write)
-    return start(writer, f"{out_dir}/_checkpoints/report", available_now)
+    writer = state.writeStream.outputMode("update").foreachBatch(write)
+    return start(writer, f"{out_dir}/_checkpoints/{_REPORT}", available_now)
 
 
 def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -243,7 +188,7 @@ def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 def read_session_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest report row written by ``start_session_report``."""
-    rows = spark.read.parquet(f"{out_dir}/report")
+    rows = spark.read.parquet(f"{out_dir}/{_REPORT}/report")
     last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
     return rows.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
 

@@ -120,3 +120,13 @@ def test_minute_windows_are_appended_once(spark, small_dir, scratch):
     final = spark.read.parquet(f"{out}/minute_counts")
     assert final.select("batch_id").distinct().count() == 3
     assert final.count() == final.select("window_start", "ad_id").distinct().count() > 0
+
+
+def test_changed_sessions_replace_their_earlier_summaries(spark, scratch):
+    from clickscope.streaming.actions import _signed_changes
+
+    log, columns = f"{scratch}/signed", "session_id string, step_length long"
+    for batch, rows in enumerate([[("a", 1), (None, 2), ("b", 3)], [("a", 4)], [("a", 5), (None, 6), ("c", 7)], [("a", 8)]]):
+        spark.createDataFrame(rows, columns).write.parquet(f"{log}/batch_id={batch}")
+    got = {(r.session_id, r.step_length, r.sign) for r in _signed_changes(spark, log, 2).collect()}
+    assert got == {("a", 5, 1), (None, 6, 1), ("c", 7, 1), ("a", 4, -1), (None, 2, -1)}
