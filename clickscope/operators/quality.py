@@ -9,9 +9,15 @@ from clickscope.schemas import RAW_ACTIONS, USERS
 
 
 def repeated_actions(raw: DataFrame) -> DataFrame:
-    """Raw action rows occurring more than once (NULL equals NULL), with their copies."""
+    """Raw action rows occurring more than once (NULL equals NULL), with their copies.
+
+    Rows are first counted by a hash of theirs, so that tasks keep whole rows only where the hash repeats.
+    """
     cols = [f.name for f in RAW_ACTIONS.fields]
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    row_hash = F.xxhash64(*cols)
+    repeated = raw.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = raw.join(repeated, row_hash == F.col("row_hash"), "left_semi")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def late_actions(actions: DataFrame) -> DataFrame:

@@ -92,3 +92,15 @@ def test_quarantine_is_written_and_report_rows_have_their_own_ids(spark, data_ro
     connectors.append_report_jdbc(spark, small_dir, url=url)
     rows = connectors.append_report_jdbc(spark, small_dir, url=url).collect()
     assert len({r.taskid for r in rows}) == len(rows) == 2
+
+
+def test_repeated_actions_tell_rows_of_equal_hash_apart(spark):
+    from clickscope.operators.quality import repeated_actions
+    from clickscope.schemas import RAW_ACTIONS
+
+    row = lambda **v: tuple(v.get(f.name) for f in RAW_ACTIONS.fields)
+    # A hash skips NULLs, so the first two rows have the same one.
+    rows = [row(date="x"), row(session_id="x"), row(page_id=1), row(page_id=1), row(page_id=1), row()]
+    found = repeated_actions(spark.createDataFrame(rows, RAW_ACTIONS))
+    assert [(r.page_id, r.copies) for r in found.collect()] == [(1, 3)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()  # single rows are out before whole rows are grouped
