@@ -133,7 +133,8 @@ def session_reports_for_tasks(
     (day, session), these summaries are merged per (range, session), enriched once, then
     paired with the tasks of their range and filtered by each task's own
     predicates, held as columns.  A task's row depends only on its own
-    parameters.
+    parameters.  Days and tasks are few and go to the sessions, as a shuffle by them
+    would gather a whole range in one task.
     """
     tasks = [_params(t) for t in (tasks if tasks is not None else default_tasks())]
     ids = [t.taskid for t in tasks]
@@ -150,7 +151,7 @@ def session_reports_for_tasks(
     hi = max(e for _, e in ranges)
     raw = scan_actions(common.raw_actions(spark, data_dir), lo, hi)
     daily = sess.session_summary_by(norm.normalize_actions(raw), ["date"])
-    sessions = sess.merge_summaries(daily.join(calendar, "date"), ["range_id"])
+    sessions = sess.merge_summaries(daily.join(F.broadcast(calendar), "date"), ["range_id"])
     enriched = sessions.join(common.users(spark, data_dir).select("user_id", "age", "professional", "city", "sex"), "user_id")
     task_rows = [
         (
@@ -171,7 +172,7 @@ def session_reports_for_tasks(
         "taskid string, range_id int, t_start_age int, t_end_age int, t_professionals array<string>, "
         "t_cities array<string>, t_sex string, t_keywords array<string>, t_category_ids array<bigint>",
     )
-    paired = enriched.join(task_df, "range_id")
+    paired = enriched.join(F.broadcast(task_df), "range_id")
     keep = (
         (F.col("t_start_age").isNull() | F.col("age").between(F.col("t_start_age"), F.col("t_end_age")))
         & ((F.size("t_professionals") == 0) | F.array_contains("t_professionals", F.col("professional")))
