@@ -20,16 +20,17 @@ def click_journeys(clicks: DataFrame, actions: DataFrame) -> DataFrame:
 
     Columns: user_id, ad_id, ms, hour, paid (seconds).  The next payment is looked up within
     an hour, and hours pass it back over one row each, so no task orders all that a user did.
+    Clicks and times are used several times below and are stored, so that each input is parsed once.
     """
     ms = F.unix_millis("ts")
     second = _floor_div(ms + F.pmod(-ms, F.lit(1000)), 1000)  # payments fall on whole seconds
-    distinct = clicks.select(*CLICK_FIELDS).distinct().select("user_id", "ad_id", ms.alias("ms"), second.alias("second"))
+    distinct = cut_lineage(clicks.select(*CLICK_FIELDS).distinct().select("user_id", "ad_id", ms.alias("ms"), second.alias("second")))
     paid = actions.where(F.col("user_id").isNotNull() & (F.size("pay_category_ids") > 0)).select(
         "user_id", _utc_second(F.col("action_ts")).alias("second")
     ).distinct().withColumn("paid", F.col("second"))
     hour = _floor_div(F.col("second"), _HOUR).alias("hour")
     seconds = distinct.select("user_id", "second").distinct().unionByName(paid, allowMissingColumns=True)
-    seconds = seconds.groupBy("user_id", "second", hour).agg(F.max("paid").alias("paid"))
+    seconds = cut_lineage(seconds.groupBy("user_id", "second", hour).agg(F.max("paid").alias("paid")))
     within = Window.partitionBy("user_id", "hour").orderBy(F.desc("second"))
     after = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = seconds.groupBy("user_id", "hour").agg(F.min("paid").alias("first_paid"))

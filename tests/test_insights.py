@@ -76,6 +76,15 @@ def test_paths_equal_trying_every_selection_of_pages(spark):
     assert page_paths.frequent_page_paths(normalize_actions(raw_actions(spark, []))).count() == 0
 
 
+def test_ad_journeys_parse_each_input_once(spark):
+    click = (dt.datetime(2019, 9, 10, tzinfo=dt.timezone.utc), 1, 101, 7, 3)
+    clicks = spark.createDataFrame([click], "ts timestamp, province int, city int, user_id long, ad_id long")
+    actions = raw_actions(spark, [{"user_id": 7, "session_id": "s", "action_time": _at(60), "pay_category_ids": "1"}])
+    journeys = ad_paths.click_journeys(clicks, normalize_actions(actions))
+    assert "LogicalRDD" not in journeys._jdf.queryExecution().optimizedPlan().toString()  # reads only what was stored
+    assert [(r.user_id, r.ad_id, r.paid - r.ms // 1000) for r in journeys.collect()] == [(7, 3, 60)]
+
+
 def test_removing_an_ad_equals_solving_the_chain_without_it(spark):
     pick = random.Random(4)
     click = lambda user, second, ad: (dt.datetime(2019, 9, 10, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second), 1, 101, user, ad)
