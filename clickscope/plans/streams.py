@@ -18,7 +18,10 @@ from clickscope.storage import job_dir
 from clickscope.streaming import actions as live_actions
 from clickscope.streaming import ad_clicks as ads
 from clickscope.streaming import conversions, order_alerts
-from clickscope.streaming.common import file_stream, read_upsert_log, run_to_end
+from clickscope.streaming.common import file_stream, read_upsert_log, run_to_end, session_setting
+
+# Dates whose files one task of the ingestion writes side by side; only rows of further dates are sorted.
+_OPEN_DATES = 100
 
 
 def _dir(spark: SparkSession, out_dir: str | None, job: str, *key: object) -> str:
@@ -131,9 +134,13 @@ def unpaid_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_ingest_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed actions ingested from the raw action files, read back from the partitioned table."""
+    """Typed actions ingested from the raw action files, read back from the partitioned table.
+
+    Tasks keep a file open for each date instead of sorting all their rows by date in memory.
+    """
     out = _dir(spark, out_dir, "stream_ingest_actions", data_dir)
-    run_to_end(*live_actions.start_ingest(_raw_actions(spark, data_dir), out))
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_DATES)):
+        run_to_end(*live_actions.start_ingest(_raw_actions(spark, data_dir), out))
     return live_actions.read_ingested(spark, out)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -83,6 +85,20 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: Str
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*[f.name for f in schema.fields])
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a session setting for the queries that run inside; file sinks read theirs anew with each batch."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; ``available_now`` processes what exists and stops."""
     writer = writer.option("checkpointLocation", checkpoint)

@@ -130,3 +130,20 @@ def test_changed_sessions_replace_their_earlier_summaries(spark, scratch):
         spark.createDataFrame(rows, columns).write.parquet(f"{log}/batch_id={batch}")
     got = {(r.session_id, r.step_length, r.sign) for r in _signed_changes(spark, log, 2).collect()}
     assert got == {("a", 5, 1), (None, 6, 1), ("c", 7, 1), ("a", 4, -1), (None, 2, -1)}
+
+
+def _peak_memory_by_stage(spark) -> dict[int, int]:
+    """The most memory that tasks of each stage used for sorting and aggregating."""
+    jvm, sc = spark._jvm, spark.sparkContext
+    none = jvm.java.util.ArrayList()
+    stages = sc._jsc.sc().statusStore().stageList(none, False, False, sc._gateway.new_array(jvm.double, 0), none)
+    return {stages.apply(i).stageId(): stages.apply(i).peakExecutionMemory() for i in range(stages.size())}
+
+
+def test_ingestion_does_not_hold_actions_in_memory_to_sort_them_by_date(spark, small_dir, tmp_path):
+    earlier = _peak_memory_by_stage(spark)
+    found = streams.stream_ingest_actions(spark, small_dir, out_dir=str(tmp_path))
+    peaks = {stage: peak for stage, peak in _peak_memory_by_stage(spark).items() if stage not in earlier}
+    assert peaks and max(peaks.values()) == 0
+    assert found.select("date").distinct().count() > 20
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
