@@ -76,6 +76,17 @@ def test_paths_equal_trying_every_selection_of_pages(spark):
     assert page_paths.frequent_page_paths(normalize_actions(raw_actions(spark, []))).count() == 0
 
 
+def test_paths_are_counted_over_sessions_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(page_paths, "_BLOCK_SUPPORT", 4)
+    pick = random.Random(8)
+    sessions = {f"s{i}": [pick.choice([1, 1, 1, 2, 2, 3, 4, 5]) for _ in range(pick.randint(1, 5))] for i in range(120)}
+    rows = [{"session_id": s, "page_id": p, "action_time": _at(i)} for s, pages in sessions.items() for i, p in enumerate(pages)]
+    rows += [{"session_id": f"one{i}", "page_id": 90 + i, "action_time": _at(0)} for i in range(5)]
+    counts = Counter(path for pages in sessions.values() for path in {c for n in range(2, 6) for c in combinations(pages, n)})
+    found = page_paths.frequent_page_paths(normalize_actions(raw_actions(spark, rows)), min_support=0.2)
+    assert {tuple(r.path): r.sessions for r in found.collect()} == {p: n for p, n in counts.items() if n >= 25}
+
+
 def test_ad_journeys_parse_each_input_once(spark):
     click = (dt.datetime(2019, 9, 10, tzinfo=dt.timezone.utc), 1, 101, 7, 3)
     clicks = spark.createDataFrame([click], "ts timestamp, province int, city int, user_id long, ad_id long")
