@@ -17,6 +17,7 @@ import corpus_pipeline
 from clickscope.llm import (
     bpe, components, exact_dedup, jobs, language_id, licence_scan, line_dedup, mixing, simhash, sketches, suffix_tree, toxicity,
 )
+from clickscope.storage import cut_lineage
 
 
 def _operators(spark, docs):
@@ -131,6 +132,20 @@ def test_no_task_gets_all_fingerprints_under_all_masks(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_build_no_table_in_the_driver(spark, documents, odd_rows, monkeypatch):
+    plans = []
+
+    def seen(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(table)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "cut_lineage", seen)
+    seen(simhash.near_duplicates_removed(documents(odd_rows), words=4, radius=4))
+    assert sum(plan.count("SortMergeJoin") for plan in plans) >= 8
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_encoding_equals_the_tokenizer(spark, documents, odd_rows):
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
     rows = [(i, t) for i, t in odd_rows if i not in (None, 7)] + [
